@@ -167,3 +167,23 @@ def approx_monthly_median(current: DataFrame, accuracy: int = MEDIAN_SKETCH_ACCU
 def null_propagating(agg: Reducer) -> Reducer:
     """Wrap an aggregate builder so a null input makes the result null."""
     return lambda c: F.when(all_present(c), agg(c))
+
+
+def monthly_by_reducer(current: DataFrame, meta: DataFrame, skip_nulls: bool = False) -> DataFrame:
+    """Each series' months reduced with its catalog reducer ('first' or 'median').
+
+    Output ``area_id, series_code, period, value, n_obs``.
+    """
+    from panelcast.operators.panel import series_catalog_rows
+
+    cat = series_catalog_rows(meta).select("series_code", "reducer")
+    rows = with_period(current).join(cat, "series_code")
+    firsts = (
+        rows.where(F.col("reducer") == "first")
+        .groupBy(*MONTH_KEYS)
+        .agg(first_value("value", "obs_ts", skip_nulls).alias("value"), F.count(F.lit(1)).alias("n_obs"))
+    )
+    medians = exact_median(
+        rows.where(F.col("reducer") == "median").select(*MONTH_KEYS, "value"), MONTH_KEYS, "value", skip_nulls
+    ).select(*MONTH_KEYS, F.col("median").alias("value"), F.col("n_rows").alias("n_obs"))
+    return firsts.unionByName(medians).select(*MONTH_KEYS, "value", "n_obs")

@@ -31,8 +31,14 @@ def build_session(master: str = "local[*]", app_name: str = "panelcast", **conf:
     return spark
 
 
+_CONFIGURED: set[int] = set()
+
+
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs rely on to an existing session."""
+    """Apply the runtime settings the jobs rely on to an existing session (once)."""
+    if id(spark) in _CONFIGURED:
+        return spark
+    _CONFIGURED.add(id(spark))
     for key, value in RECOMMENDED_CONF.items():
         try:
             spark.conf.set(key, value)

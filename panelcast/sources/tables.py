@@ -97,7 +97,9 @@ class Tables:
     """Lazy access to the landed tables below one folder."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+        from panelcast.session import configure
+
+        self.spark = configure(spark)
         self.root = root
 
     def __getattr__(self, name: str) -> DataFrame:
