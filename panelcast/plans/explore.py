@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.operators import diagnostics as D
 from panelcast.operators import features as FE
 from panelcast.operators import panel as P
-from panelcast.plans.collect import full_columns, full_panel
+from panelcast.plans.collect import FULL_PANEL_COLUMNS, FULL_PANEL_CTE, SMALL_PANEL_CTE, full_columns, full_panel
 from panelcast.plans.prepare import prepare, small_panel_roles
 from panelcast.session import fresh_path
 from panelcast.sources.observations import current_observations as _current
@@ -245,3 +245,189 @@ def publication_delay_profile(spark: SparkSession, root: str, span_end: str = "2
     t = Tables(spark, root)
     return D.publication_delay_profile(_current(t.observations, t.series_meta), span_end)
 
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the queries above, built on the panel CTEs of the collection
+# jobs. Lags count rows within an area in period order.
+
+
+
+SMALL_COLS = ["price_spot", "stock_refineries", "index_energy"]
+FULL_COLS = [c for c, _ in FULL_PANEL_COLUMNS]
+DECIMAL_DATE_SQL_EXPR = (
+    "(year(period) + (dayofyear(period) - 1) / dayofyear(make_date(year(period), 12, 31)))"
+)
+
+
+def tail_counts_cte(n: int) -> str:
+    counts = ", ".join(f"CAST(count(*) FILTER (WHERE {c} IS NULL) AS INTEGER) AS {c}" for c in SMALL_COLS)
+    return f"""tail_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY period DESC) AS rank_from_end FROM small_panel
+),
+tail_counts AS (
+  SELECT area_id, variable, tail_nulls FROM (
+    SELECT area_id, {counts} FROM tail_ranked WHERE rank_from_end <= {n} GROUP BY area_id
+  ) UNPIVOT (tail_nulls FOR variable IN ({", ".join(SMALL_COLS)}))
+)"""
+
+
+def horizon_features_cte(h: int, n: int) -> str:
+    """Lag settings, horizon lags and the forecasting features as CTEs."""
+    wide = ", ".join(f"max(lag) FILTER (WHERE variable = '{c}') AS L_{c}" for c in SMALL_COLS)
+    joins = "\n".join(
+        f"LEFT JOIN hz_rows j_{c} ON j_{c}.area_id = r.area_id AND j_{c}.rn = r.rn - w.L_{c}" for c in SMALL_COLS
+    )
+    lags = ", ".join(f"j_{c}.{c} AS lag_{c}" for c in SMALL_COLS)
+    return f"""{tail_counts_cte(n)},
+lag_settings AS (SELECT area_id, variable, CAST(tail_nulls + {h} AS INTEGER) AS lag FROM tail_counts),
+hz_wide AS (SELECT area_id, {wide} FROM lag_settings GROUP BY area_id),
+hz_rows AS (SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY period) AS rn FROM small_panel),
+hz_lagged AS (
+  SELECT r.area_id, r.period, r.price_spot, r.stock_refineries, r.index_energy,
+         {DECIMAL_DATE_SQL_EXPR.replace("period", "r.period")} AS period_decimal, {lags}
+  FROM hz_rows r JOIN hz_wide w ON w.area_id = r.area_id
+  {joins}
+),
+features AS (
+  SELECT area_id, period, price_spot, period_decimal, lag_price_spot, lag_stock_refineries, lag_index_energy
+  FROM hz_lagged
+  WHERE period_decimal IS NOT NULL AND lag_price_spot IS NOT NULL
+    AND lag_stock_refineries IS NOT NULL AND lag_index_energy IS NOT NULL
+)"""
+
+
+TAIL_NULL_COUNTS_SQL = f"WITH {SMALL_PANEL_CTE},\n{tail_counts_cte(12)}\nSELECT * FROM tail_counts"
+LAG_SETTINGS_SQL = f"""WITH {SMALL_PANEL_CTE},\n{tail_counts_cte(12)}
+SELECT area_id, variable, CAST(tail_nulls + 6 AS INTEGER) AS lag FROM tail_counts"""
+PANEL_WIDE_SQL = f"""WITH {SMALL_PANEL_CTE},\n{tail_counts_cte(12)}
+SELECT area_id, {", ".join(f"CAST(max(tail_nulls + 6) FILTER (WHERE variable = '{c}') AS INTEGER) AS {c}"
+                          for c in SMALL_COLS)}
+FROM tail_counts GROUP BY area_id"""
+
+TAIL_ROWS_SQL = f"""WITH {SMALL_PANEL_CTE},\n{tail_counts_cte(12)}
+SELECT area_id, period, CAST(rank_from_end AS INTEGER) AS rank_from_end, price_spot, stock_refineries, index_energy
+FROM tail_ranked WHERE rank_from_end <= 6"""
+
+FILTER_PERIOD_SQL = f"""WITH {SMALL_PANEL_CTE}
+SELECT * FROM small_panel WHERE period BETWEEN DATE '2010-01-01' AND DATE '2015-12-01'"""
+
+DECIMAL_DATE_SQL = f"""WITH {SMALL_PANEL_CTE}
+SELECT area_id, period, {DECIMAL_DATE_SQL_EXPR} AS period_decimal FROM small_panel"""
+
+DROP_INCOMPLETE_SQL = f"""WITH {SMALL_PANEL_CTE}
+SELECT * FROM small_panel WHERE stock_refineries IS NOT NULL AND index_energy IS NOT NULL"""
+
+LAG_FEATURES_SQL = f"""WITH {SMALL_PANEL_CTE}
+SELECT area_id, period, {", ".join(
+    f"lag({c}, {k}) OVER (PARTITION BY area_id ORDER BY period) AS lag_{k}_{c}"
+    for k in (1, 2, 3) for c in SMALL_COLS)}
+FROM small_panel"""
+
+NORMALIZE_SQL = f"""WITH {SMALL_PANEL_CTE},
+stats AS (SELECT area_id, {", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in SMALL_COLS)}
+          FROM small_panel GROUP BY area_id)
+SELECT p.area_id, p.period, {", ".join(
+    f"CASE WHEN s.s_{c} > 0 THEN (p.{c} - s.m_{c}) / s.s_{c} END AS {c}" for c in SMALL_COLS)}
+FROM small_panel p JOIN stats s USING (area_id)"""
+
+FEATURES_FIT_APPLY_SQL = f"""WITH {SMALL_PANEL_CTE},
+stats AS (SELECT area_id, {", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in SMALL_COLS)}
+          FROM small_panel WHERE period < DATE '2015-01-01' GROUP BY area_id)
+SELECT p.area_id, p.period, {", ".join(
+    f"CASE WHEN s.s_{c} > 0 THEN (p.{c} - s.m_{c}) / s.s_{c} END AS {c}" for c in SMALL_COLS)}
+FROM small_panel p LEFT JOIN stats s USING (area_id) WHERE p.period >= DATE '2015-01-01'"""
+
+
+def correlation_sql(cte: str, table: str, cols: list[str]) -> str:
+    """Pearson correlation of all ordered column pairs per area, with the null rules."""
+    def ok(c: str) -> str:
+        return f"(count({c}) = count(*) AND count(*) >= 2 AND stddev_samp({c}) > 0)"
+
+    cells = []
+    for a in cols:
+        for b in cols:
+            val = (f"CASE WHEN {ok(a)} THEN 1.0 END" if a == b else
+                   f"CASE WHEN {ok(a)} AND {ok(b)} THEN covar_samp({a}, {b}) / (stddev_samp({a}) * stddev_samp({b})) END")
+            cells.append(f"SELECT area_id, '{a}' AS var_a, '{b}' AS var_b, CAST({val} AS DOUBLE) AS corr "
+                         f"FROM {table} GROUP BY area_id")
+    return f"WITH {cte}\n" + "\nUNION ALL\n".join(cells)
+
+
+CORRELATION_MATRIX_SQL = correlation_sql(SMALL_PANEL_CTE, "small_panel", SMALL_COLS)
+
+MISSING_PROFILE_SQL = f"""WITH {FULL_PANEL_CTE}
+SELECT area_id, variable, CAST(count(*) AS BIGINT) AS n_rows,
+       CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS n_null,
+       count(*) FILTER (WHERE value IS NULL) / count(*) AS null_share
+FROM full_panel UNPIVOT INCLUDE NULLS (value FOR variable IN ({", ".join(FULL_COLS)}))
+GROUP BY area_id, variable"""
+
+SUMMARIZE_COLUMNS_SQL = f"""WITH {FULL_PANEL_CTE}
+SELECT area_id, {", ".join(f"avg({c}) AS {c}" for c in FULL_COLS)} FROM full_panel GROUP BY area_id"""
+
+DERIVE_COLUMNS_SQL = f"""WITH {FULL_PANEL_CTE}
+SELECT area_id, period, demand_imports, supply_exports, demand_imports - supply_exports AS net_imports
+FROM full_panel"""
+
+APPEND_FUTURE_ROWS_SQL = f"""WITH {SMALL_PANEL_CTE}
+SELECT area_id, period, price_spot, stock_refineries, index_energy, false AS is_future FROM small_panel
+UNION ALL
+SELECT area_id, CAST(last + to_months(CAST(k AS INTEGER)) AS DATE), NULL, NULL, NULL, true
+FROM (SELECT area_id, max(period) AS last FROM small_panel GROUP BY area_id), range(1, 7) t(k)"""
+
+HORIZON_LAGS_SQL = f"""WITH {SMALL_PANEL_CTE},\n{horizon_features_cte(6, 12)}
+SELECT area_id, period, lag_price_spot, lag_stock_refineries, lag_index_energy FROM hz_lagged"""
+
+FEATURES_HORIZON_SQL = f"WITH {SMALL_PANEL_CTE},\n{horizon_features_cte(6, 12)}\nSELECT * FROM features"
+
+LAG_PAIRS_SQL = f"""WITH {SMALL_PANEL_CTE},
+lagged AS (
+  SELECT area_id, period, price_spot AS target, k AS lag,
+         lag(stock_refineries, k) OVER (PARTITION BY area_id, k ORDER BY period) AS lag_value
+  FROM small_panel, range(1, 13) t(k)
+)
+SELECT area_id, period, CAST(lag AS INTEGER) AS lag, 'lag_' || lag || '_stock_refineries' AS lag_name,
+       lag_value, target
+FROM lagged"""
+
+FEATURES_REFINED_SQL = f"""WITH {FULL_PANEL_CTE},
+stats AS (SELECT area_id, {", ".join(f"avg({c}) AS m_{c}, stddev_samp({c}) AS s_{c}" for c in FULL_COLS)}
+          FROM full_panel GROUP BY area_id),
+z AS (SELECT p.area_id, p.period, {", ".join(
+    f"CASE WHEN s.s_{c} > 0 THEN (p.{c} - s.m_{c}) / s.s_{c} END AS {c}" for c in FULL_COLS)}
+      FROM full_panel p JOIN stats s USING (area_id)),
+l AS (
+  SELECT area_id, period, price_spot, {DECIMAL_DATE_SQL_EXPR} AS period_decimal,
+    lag(price_spot, 1) OVER w AS lag_1_price_spot, lag(demand_population, 2) OVER w AS lag_2_demand_population,
+    lag(stock_total, 4) OVER w AS lag_4_stock_total, lag(stock_refineries, 4) OVER w AS lag_4_stock_refineries,
+    lag(index_energy, 1) OVER w AS lag_1_index_energy, lag(financial_cpi, 4) OVER w AS lag_4_financial_cpi
+  FROM z WINDOW w AS (PARTITION BY area_id ORDER BY period)
+)
+SELECT * FROM l WHERE period_decimal IS NOT NULL AND lag_1_price_spot IS NOT NULL
+  AND lag_2_demand_population IS NOT NULL AND lag_4_stock_total IS NOT NULL
+  AND lag_4_stock_refineries IS NOT NULL AND lag_1_index_energy IS NOT NULL AND lag_4_financial_cpi IS NOT NULL"""
+
+FUTURE_FEATURES_SQL = f"""WITH {SMALL_PANEL_CTE},
+{tail_counts_cte(12)},
+ext AS (
+  SELECT area_id, period, price_spot, stock_refineries, index_energy, false AS is_future FROM small_panel
+  UNION ALL
+  SELECT area_id, CAST(last + to_months(CAST(k AS INTEGER)) AS DATE), NULL, NULL, NULL, true
+  FROM (SELECT area_id, max(period) AS last FROM small_panel GROUP BY area_id), range(1, 7) t(k)
+),
+wide AS (SELECT area_id, {", ".join(f"max(tail_nulls + 6) FILTER (WHERE variable = '{c}') AS L_{c}"
+                                   for c in SMALL_COLS)} FROM tail_counts GROUP BY area_id),
+rows AS (SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY period) AS rn FROM ext),
+fut AS (
+  SELECT r.area_id, r.period, r.rn, {DECIMAL_DATE_SQL_EXPR.replace("period", "r.period")} AS period_decimal,
+         {", ".join(f"j_{c}.{c} AS lag_{c}" for c in SMALL_COLS)}
+  FROM rows r JOIN wide w ON w.area_id = r.area_id
+  {" ".join(f"LEFT JOIN rows j_{c} ON j_{c}.area_id = r.area_id AND j_{c}.rn = r.rn - w.L_{c}" for c in SMALL_COLS)}
+  WHERE r.is_future
+)
+SELECT area_id, CAST(row_number() OVER (PARTITION BY area_id ORDER BY period) AS INTEGER) AS step, period,
+       period_decimal, lag_price_spot, lag_stock_refineries, lag_index_energy,
+       CASE WHEN lag_price_spot IS NOT NULL AND lag_stock_refineries IS NOT NULL AND lag_index_energy IS NOT NULL
+            THEN 'ok' ELSE 'missing_regressor' END AS status
+FROM fut"""
