@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from panelcast.operators import evaluate as E
 from panelcast.operators import features as FE
+from panelcast.plans.collect import SMALL_PANEL_CTE
+from panelcast.plans.explore import horizon_features_cte
 from panelcast.plans.prepare import Prepared, prepare
 
 STAND_IN_RANKS = {"lag_target": 1, "train_mean": 2}
@@ -114,3 +116,96 @@ def error_reduction(spark: SparkSession, root: str, n: int = 12, h: int = 6) ->
 def kpi_labels(spark: SparkSession, root: str, n: int = 12, h: int = 6) -> DataFrame:
     """Report text per area."""
     return E.kpi_labels(error_reduction(spark, root, n, h))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the evaluation queries, on the horizon-feature CTEs.
+
+
+
+
+
+def split_cte(h: int, n: int) -> str:
+    return f"""{SMALL_PANEL_CTE},
+{horizon_features_cte(h, n)},
+split AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY area_id ORDER BY period) AS INTEGER) AS row_index,
+         count(*) OVER (PARTITION BY area_id) AS n_rows
+  FROM features
+),
+labelled AS (
+  SELECT *, CASE WHEN row_index <= floor(CAST(0.8 AS DOUBLE) * n_rows) THEN 'train' ELSE 'test' END AS split
+  FROM split
+),
+preds AS (
+  SELECT area_id, 'lag_target' AS model_id, period, lag_price_spot AS prediction, price_spot AS actual
+  FROM labelled WHERE split = 'test'
+  UNION ALL
+  SELECT l.area_id, 'train_mean', l.period, m.train_mean, l.price_spot
+  FROM labelled l JOIN (SELECT area_id, avg(price_spot) FILTER (WHERE split = 'train') AS train_mean
+                        FROM labelled GROUP BY area_id) m USING (area_id)
+  WHERE l.split = 'test'
+),
+rolling AS (
+  SELECT area_id, model_id, period, abs(actual - prediction) AS abs_error,
+         CASE WHEN count(*) OVER w = {h} AND count(abs(actual - prediction)) OVER w = {h}
+              THEN avg(abs(actual - prediction)) OVER w END AS rolling_mae
+  FROM preds WINDOW w AS (PARTITION BY area_id, model_id ORDER BY period ROWS BETWEEN {h - 1} PRECEDING AND CURRENT ROW)
+),
+scores AS (
+  SELECT area_id, model_id, CAST(count(rolling_mae) AS INTEGER) AS n_windows, avg(rolling_mae) AS score,
+         CASE model_id WHEN 'lag_target' THEN 1 ELSE 2 END AS model_rank
+  FROM rolling GROUP BY area_id, model_id
+),
+naive AS (
+  SELECT area_id, CAST(count(*) AS INTEGER) AS n_test,
+         CASE WHEN count(abs(price_spot - lag_price_spot)) = count(*) THEN avg(abs(price_spot - lag_price_spot)) END
+           AS naive_mae
+  FROM labelled WHERE split = 'test' GROUP BY area_id
+),
+best AS (
+  SELECT area_id, CASE WHEN score IS NOT NULL THEN model_id END AS model_id,
+         CAST(CASE WHEN score IS NOT NULL THEN model_rank END AS INTEGER) AS model_rank, score,
+         CASE WHEN score IS NOT NULL THEN 'ok' ELSE 'no_scored_model' END AS status
+  FROM (SELECT *, row_number() OVER (PARTITION BY area_id ORDER BY score ASC NULLS LAST, model_rank) AS rn FROM scores)
+  WHERE rn = 1
+),
+reduction AS (
+  SELECT b.area_id, b.score AS model_score, n.naive_mae,
+         CASE WHEN n.naive_mae <> 0 THEN 1 - b.score / n.naive_mae END AS reduction
+  FROM best b JOIN naive n USING (area_id)
+)"""
+
+
+TIME_SPLIT_SQL = f"WITH {split_cte(6, 12)}\nSELECT area_id, period, row_index, split FROM labelled"
+NAIVE_MAE_SQL = f"WITH {split_cte(6, 12)}\nSELECT * FROM naive"
+JOIN_ACTUALS_SQL = f"WITH {split_cte(6, 12)}\nSELECT area_id, model_id, period, prediction, actual FROM preds"
+MODEL_MAE_SQL = f"""WITH {split_cte(6, 12)}
+SELECT area_id, model_id, CAST(count(*) AS INTEGER) AS n,
+       CASE WHEN count(abs(actual - prediction)) = count(*) THEN avg(abs(actual - prediction)) END AS mae
+FROM preds GROUP BY area_id, model_id"""
+ROLLING_MAE_SQL = f"WITH {split_cte(6, 12)}\nSELECT * FROM rolling"
+MEAN_ROLLING_MAE_SQL = f"WITH {split_cte(6, 12)}\nSELECT area_id, model_id, n_windows, score FROM scores"
+ROLLING_APPLY2_SQL = f"""WITH {split_cte(6, 12)}
+SELECT area_id, model_id, period,
+       CASE WHEN count(*) OVER w = 6 AND count(actual) OVER w = 6 AND count(prediction) OVER w = 6
+            THEN sqrt(avg((actual - prediction) * (actual - prediction)) OVER w) END AS rolling_rmse
+FROM preds WINDOW w AS (PARTITION BY area_id, model_id ORDER BY period ROWS BETWEEN 5 PRECEDING AND CURRENT ROW)"""
+BEST_MODEL_SQL = f"WITH {split_cte(6, 12)}\nSELECT * FROM best"
+LEADERBOARD_SQL = f"""WITH {split_cte(6, 12)}
+SELECT area_id, model_id, 'mean_rolling_mae' AS metric, score FROM scores
+UNION ALL SELECT area_id, 'NAIVE', 'mae', naive_mae FROM naive"""
+ERROR_REDUCTION_SQL = f"""WITH {split_cte(6, 12)}
+SELECT *, CASE WHEN reduction IS NOT NULL THEN reduction > 0 END AS improved FROM reduction"""
+NAIVE_HOLDOUT_ERROR_SQL = f"""WITH {split_cte(3, 12)},
+lags AS (SELECT area_id, {", ".join(f"max(lag) FILTER (WHERE variable = '{c}') AS lag_{c}"
+                                   for c in ("price_spot", "stock_refineries", "index_energy"))}
+         FROM lag_settings GROUP BY area_id)
+SELECT l.area_id, l.lag_price_spot, l.lag_stock_refineries, l.lag_index_energy,
+       CAST(count(*) AS INTEGER) AS feature_rows,
+       CAST(count(*) FILTER (WHERE s.split = 'train') AS INTEGER) AS train_rows,
+       CAST(count(*) FILTER (WHERE s.split = 'test') AS INTEGER) AS test_rows,
+       min(s.period) FILTER (WHERE s.split = 'test') AS first_test_period,
+       any_value(n.naive_mae) AS naive_mae
+FROM labelled s JOIN lags l USING (area_id) LEFT JOIN naive n USING (area_id)
+GROUP BY l.area_id, l.lag_price_spot, l.lag_stock_refineries, l.lag_index_energy"""
