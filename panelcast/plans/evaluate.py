@@ -122,9 +122,6 @@ def kpi_labels(spark: SparkSession, root: str, n: int = 12, h: int = 6) -> DataF
 # DuckDB SQL for the evaluation queries, on the horizon-feature CTEs.
 
 
-
-
-
 def split_cte(h: int, n: int) -> str:
     return f"""{SMALL_PANEL_CTE},
 {horizon_features_cte(h, n)},

@@ -25,6 +25,8 @@ from panelcast.operators import evaluate as E
 from panelcast.operators import features as FE
 from panelcast.operators.intervals import forecast_intervals as _intervals
 from panelcast.operators.intervals import timeline
+from panelcast.plans.collect import SMALL_PANEL_CTE
+from panelcast.plans.evaluate import split_cte
 from panelcast.plans.prepare import Prepared, prepare
 from panelcast.session import cut_lineage, require_small
 from panelcast.sources.tables import Tables
@@ -366,3 +368,82 @@ def arima_airline_fit(spark: SparkSession, root: str) -> DataFrame:
         spark, root, "pin_airline", "airline",
         ["area_id", "model_id", "status", "arima_order", "ma", "sigma2", "log_lik", "aicc", "n_obs"],
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL for the closed-form pinned models and their forecasts.
+
+# Standard normal quantiles of the central 80% and 95% intervals.
+Z_VALUES_SQL = "(VALUES (80.0, 1.2815515655446008), (95.0, 1.9599639845400536)) AS zt(level, z)"
+
+
+def walks_cte() -> str:
+    return f"""{SMALL_PANEL_CTE},
+obs AS (
+  SELECT area_id, period, price_spot AS y,
+         price_spot - lag(price_spot) OVER (PARTITION BY area_id ORDER BY period) AS d
+  FROM small_panel WHERE price_spot IS NOT NULL
+),
+walk_stats AS (
+  SELECT area_id, count(*) AS n_obs, count(d) AS m, sum(d * d) AS ss, avg(d) AS drift, var_samp(d) AS var_d,
+         arg_max(y, period) AS last_value, max(period) AS last_period
+  FROM obs GROUP BY area_id
+),
+walks AS (
+  SELECT area_id, 'pin_rw' AS model_id, CASE WHEN m >= 2 THEN 'ok' ELSE 'too_short' END AS status,
+         CASE WHEN m >= 2 THEN CAST([] AS DOUBLE[]) END AS beta, CASE WHEN m >= 2 THEN ss / m END AS sigma2,
+         CAST(n_obs AS BIGINT) AS n_obs, last_value, last_period, 0.0 AS drift
+  FROM walk_stats
+  UNION ALL
+  SELECT area_id, 'pin_rw_drift', CASE WHEN m >= 2 THEN 'ok' ELSE 'too_short' END,
+         CASE WHEN m >= 2 THEN [drift] END, CASE WHEN m >= 2 THEN var_d END, CAST(n_obs AS BIGINT),
+         last_value, last_period, drift
+  FROM walk_stats
+),
+walk_steps AS (
+  SELECT w.area_id, w.model_id, CAST(k AS INTEGER) AS step, CAST(w.last_period + to_months(CAST(k AS INTEGER)) AS DATE) AS period,
+         w.last_value + k * w.drift AS prediction, sqrt(k * w.sigma2) AS std_error
+  FROM walks w, range(1, 7) t(k) WHERE w.status = 'ok'
+)"""
+
+
+def regression_cte() -> str:
+    return f"""{split_cte(6, 12).replace(SMALL_PANEL_CTE + ",", "", 1)},
+reg_rows AS (SELECT * FROM labelled WHERE split = 'train' AND price_spot IS NOT NULL AND lag_index_energy IS NOT NULL),
+reg AS (
+  SELECT area_id, 'pin_reg_index' AS model_id,
+         CASE WHEN count(*) < 3 THEN 'too_short' WHEN regr_sxx(price_spot, lag_index_energy) <= 0 THEN 'singular'
+              ELSE 'ok' END AS status,
+         regr_intercept(price_spot, lag_index_energy) AS b0, regr_slope(price_spot, lag_index_energy) AS b1,
+         greatest(regr_syy(price_spot, lag_index_energy)
+                  - regr_sxy(price_spot, lag_index_energy) ^ 2 / regr_sxx(price_spot, lag_index_energy), 0)
+           / (count(*) - 2) AS s2,
+         CAST(count(*) AS BIGINT) AS n_obs
+  FROM reg_rows GROUP BY area_id
+)"""
+
+
+PINNED_FIT_SQL = f"""WITH {walks_cte()},
+{regression_cte()}
+SELECT area_id, model_id, status, beta, sigma2, n_obs FROM walks
+UNION ALL
+SELECT area_id, model_id, status, CASE WHEN status = 'ok' THEN [b0, b1] END,
+       CASE WHEN status = 'ok' THEN s2 END, n_obs FROM reg"""
+
+FORECAST_STEPS_SQL = f"WITH {walks_cte()}\nSELECT * FROM walk_steps"
+
+FORECAST_INTERVALS_SQL = f"""WITH {walks_cte()}
+SELECT area_id, model_id, step, period, zt.level, prediction,
+       prediction - zt.z * std_error AS lower, prediction + zt.z * std_error AS upper
+FROM walk_steps, {Z_VALUES_SQL}"""
+
+FORECAST_TIMELINE_SQL = f"""WITH {walks_cte()}
+SELECT area_id, 'Actual' AS model_id, period, price_spot AS value, CAST(NULL AS DOUBLE) AS lower,
+       CAST(NULL AS DOUBLE) AS upper FROM small_panel
+UNION ALL
+SELECT area_id, model_id, period, prediction, prediction - 1.2815515655446008 * std_error,
+       prediction + 1.2815515655446008 * std_error FROM walk_steps"""
+
+MODEL_GRID_SQL = f"""WITH {split_cte(6, 12)}
+SELECT a.area_id, s.model_id, s.model_rank, s.label, s.regressors
+FROM (SELECT DISTINCT area_id FROM features) a, model_specs s WHERE s.spec_set = 'dashboard'"""
