@@ -299,3 +299,14 @@ WITH {SMALL_PANEL_CTE}
 SELECT area_id, period, variable, value FROM small_panel
 UNPIVOT INCLUDE NULLS (value FOR variable IN (price_spot, stock_refineries, index_energy))
 """
+
+# Monthly values per area and catalog code with the catalog's reducer.
+MONTHLY_BY_REDUCER_SQL = f"""
+WITH {CURRENT_OBSERVATIONS_CTE}
+SELECT c.area_id, c.series_code, CAST(date_trunc('month', c.obs_ts) AS DATE) AS period,
+       CASE WHEN any_value(m.reducer) = 'first' THEN first(c.value ORDER BY c.obs_ts)
+            WHEN count(c.value) = count(*) THEN median(c.value) END AS value,
+       CAST(count(*) AS BIGINT) AS n_obs
+FROM current_obs c JOIN meta m ON c.series_code = m.code
+GROUP BY c.area_id, c.series_code, period
+"""

@@ -206,3 +206,12 @@ SELECT l.area_id, l.lag_price_spot, l.lag_stock_refineries, l.lag_index_energy,
        any_value(n.naive_mae) AS naive_mae
 FROM labelled s JOIN lags l USING (area_id) LEFT JOIN naive n USING (area_id)
 GROUP BY l.area_id, l.lag_price_spot, l.lag_stock_refineries, l.lag_index_energy"""
+
+KPI_LABELS_SQL = f"""WITH {split_cte(6, 12)}
+SELECT area_id,
+       printf('%.1f', round(reduction * 100, 1)) || '%' AS reduction_text,
+       '$' || format('{{:,.2f}}', round(model_score, 2)) AS model_text,
+       '$' || format('{{:,.2f}}', round(naive_mae, 2)) AS naive_text,
+       regexp_replace(printf('%.2f', round(model_score, 2)), '\\.?0+$', '') || ' Model Error vs '
+         || regexp_replace(printf('%.2f', round(naive_mae, 2)), '\\.?0+$', '') || ' Baseline' AS compare_text
+FROM reduction"""

@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from panelcast.operators import diagnostics as D
 from panelcast.operators import features as FE
 from panelcast.operators import panel as P
-from panelcast.plans.collect import FULL_PANEL_COLUMNS, FULL_PANEL_CTE, SMALL_PANEL_CTE, full_columns, full_panel
+from panelcast.plans.collect import (
+    CURRENT_OBSERVATIONS_CTE,
+    FULL_PANEL_COLUMNS,
+    FULL_PANEL_CTE,
+    SMALL_PANEL_CTE,
+    full_columns,
+    full_panel,
+)
 from panelcast.plans.prepare import prepare, small_panel_roles
 from panelcast.session import fresh_path
 from panelcast.sources.observations import current_observations as _current
@@ -431,3 +438,43 @@ SELECT area_id, CAST(row_number() OVER (PARTITION BY area_id ORDER BY period) AS
        CASE WHEN lag_price_spot IS NOT NULL AND lag_stock_refineries IS NOT NULL AND lag_index_energy IS NOT NULL
             THEN 'ok' ELSE 'missing_regressor' END AS status
 FROM fut"""
+
+EXPLORE_FEATURES_SQL = correlation_sql(
+    FEATURES_REFINED_SQL.replace("WITH ", "", 1).replace("\nSELECT * FROM l WHERE", ",\nrefined AS (SELECT * FROM l WHERE", 1)
+    + ")",
+    "refined",
+    ["price_spot", "period_decimal", "lag_1_price_spot", "lag_2_demand_population", "lag_4_stock_total",
+     "lag_4_stock_refineries", "lag_1_index_energy", "lag_4_financial_cpi"],
+)
+
+TIME_INDEX_AUDIT_SQL = """
+WITH meta AS (SELECT upper(trim(series_code)) AS code, frequency FROM series_meta),
+rows AS (
+  SELECT o.area_id, upper(trim(o.series_code)) AS series_code, o.obs_ts, m.frequency
+  FROM (SELECT *, row_number() OVER (PARTITION BY obs_id) AS rn FROM observations) o
+  JOIN meta m ON upper(trim(o.series_code)) = m.code WHERE o.rn = 1
+),
+per_ts AS (SELECT area_id, series_code, frequency, obs_ts, count(*) AS k FROM rows GROUP BY ALL)
+SELECT area_id, series_code, CAST(sum(k) AS BIGINT) AS n_rows,
+       CAST(coalesce(sum(k) FILTER (WHERE obs_ts IS NULL), 0) AS BIGINT) AS null_index,
+       CAST(count(*) FILTER (WHERE obs_ts IS NOT NULL AND k > 1) AS BIGINT) AS duplicate_index,
+       CAST(CASE WHEN any_value(frequency) = 'M' THEN coalesce(
+         date_diff('month', CAST(date_trunc('month', min(obs_ts)) AS DATE), CAST(date_trunc('month', max(obs_ts)) AS DATE)) + 1
+         - count(DISTINCT date_trunc('month', obs_ts)), 0) END AS BIGINT) AS missing_months
+FROM per_ts GROUP BY area_id, series_code
+"""
+
+PUBLICATION_DELAY_PROFILE_SQL = f"""
+WITH {CURRENT_OBSERVATIONS_CTE},
+rows AS (
+  SELECT area_id, series_code, obs_ts,
+         CAST(date_diff('day', CAST(obs_ts AS DATE), CAST(landed_at AS DATE)) AS DOUBLE) AS landing_days,
+         date_diff('day', last_day(CAST(obs_ts AS DATE)), CAST(landed_at AS DATE)) > 60 AS late
+  FROM current_obs WHERE value IS NOT NULL
+)
+SELECT area_id, series_code, CAST(date_trunc('month', max(obs_ts)) AS DATE) AS last_period,
+       CAST(date_diff('month', CAST(date_trunc('month', max(obs_ts)) AS DATE), DATE '2020-02-01') AS INTEGER)
+         AS months_behind,
+       median(landing_days) AS median_landing_days, CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_rows
+FROM rows GROUP BY area_id, series_code
+"""

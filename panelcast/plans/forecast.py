@@ -27,6 +27,7 @@ from panelcast.operators.intervals import forecast_intervals as _intervals
 from panelcast.operators.intervals import timeline
 from panelcast.plans.collect import SMALL_PANEL_CTE
 from panelcast.plans.evaluate import split_cte
+from panelcast.plans.explore import FUTURE_FEATURES_SQL, tail_counts_cte
 from panelcast.plans.prepare import Prepared, prepare
 from panelcast.session import cut_lineage, require_small
 from panelcast.sources.tables import Tables
@@ -407,6 +408,14 @@ walk_steps AS (
 )"""
 
 
+def horizon_features_future_cte() -> str:
+    """Future feature rows (as in future_features) as a CTE named future_rows."""
+    body = FUTURE_FEATURES_SQL.split(SMALL_PANEL_CTE + ",", 1)[1]
+    head, select = body.rsplit("\nSELECT area_id, CAST(row_number()", 1)
+    tail_counts_free = head.replace(tail_counts_cte(12) + ",", "", 1)
+    return tail_counts_free.strip().rstrip(",") + ",\nfuture_rows AS (SELECT area_id, period, lag_index_energy FROM fut)"
+
+
 def regression_cte() -> str:
     return f"""{split_cte(6, 12).replace(SMALL_PANEL_CTE + ",", "", 1)},
 reg_rows AS (SELECT * FROM labelled WHERE split = 'train' AND price_spot IS NOT NULL AND lag_index_energy IS NOT NULL),
@@ -447,3 +456,22 @@ SELECT area_id, model_id, period, prediction, prediction - 1.2815515655446008 *
 MODEL_GRID_SQL = f"""WITH {split_cte(6, 12)}
 SELECT a.area_id, s.model_id, s.model_rank, s.label, s.regressors
 FROM (SELECT DISTINCT area_id FROM features) a, model_specs s WHERE s.spec_set = 'dashboard'"""
+
+FORECAST_NEW_DATA_SQL = f"""WITH {SMALL_PANEL_CTE},
+{regression_cte()},
+{horizon_features_future_cte()}
+SELECT r.area_id, r.model_id, n.period, n.is_future, r.b0 + r.b1 * n.lag_index_energy AS prediction,
+       sqrt(r.s2) AS std_error
+FROM reg r JOIN (
+  SELECT area_id, period, lag_index_energy, false AS is_future FROM labelled WHERE split = 'test'
+  UNION ALL SELECT area_id, period, lag_index_energy, true FROM future_rows
+) n USING (area_id)
+WHERE r.status = 'ok'"""
+
+HOLDOUT_BANDS_SQL = f"""WITH {SMALL_PANEL_CTE},
+{regression_cte()}
+SELECT l.area_id, l.period, r.b0 + r.b1 * l.lag_index_energy AS prediction,
+       r.b0 + r.b1 * l.lag_index_energy - 1.2815515655446008 * sqrt(r.s2) AS lower,
+       r.b0 + r.b1 * l.lag_index_energy + 1.2815515655446008 * sqrt(r.s2) AS upper,
+       l.price_spot AS actual
+FROM reg r JOIN labelled l USING (area_id) WHERE r.status = 'ok' AND l.split = 'test'"""
