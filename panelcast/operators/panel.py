@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import add_months, month_start
 from panelcast.operators.common import keyed_window
 from panelcast.operators.resample import exact_median, first_value
-from panelcast.session import bounded_broadcast, require_small
+from panelcast.session import bounded_broadcast, require_small, small_rows
 from panelcast.sources.market import distinct_market_days
 from panelcast.sources.observations import MAX_CATALOG_ROWS, current_observations, normalize_code
 
@@ -50,16 +50,17 @@ def panel_columns(meta: DataFrame, small_only: bool = False) -> list[str]:
     The catalog is a small, size-checked table; its column names decide the
     panel's schema, so they are read on the driver.
     """
-    rows = meta.select("value_name", "panel_position", "small_panel")
+    rows = small_rows(meta.select("value_name", "panel_position", "small_panel", "role", "scope"),
+                      MAX_CATALOG_ROWS, "series_meta")
     if small_only:
-        rows = rows.where(F.col("small_panel"))
-    require_small(rows, MAX_CATALOG_ROWS, "series_meta")
-    return [r["value_name"] for r in rows.orderBy("panel_position", "value_name").collect()]
+        rows = [r for r in rows if r["small_panel"]]
+    return [r["value_name"] for r in sorted(rows, key=lambda r: (r["panel_position"], r["value_name"]))]
 
 
 def target_column(meta: DataFrame) -> str:
     """The catalog's target series (role 'target')."""
-    rows = meta.where(F.col("role") == "target").select("value_name").limit(2).collect()
+    rows = [r for r in small_rows(meta.select("value_name", "panel_position", "small_panel", "role", "scope"),
+                                  MAX_CATALOG_ROWS, "series_meta") if r["role"] == "target"]
     if len(rows) != 1:
         raise ValueError("series_meta must name exactly one target series")
     return rows[0]["value_name"]
@@ -137,7 +138,8 @@ def align_panel(monthly: DataFrame, meta: DataFrame, columns: Sequence[str], tar
     """
     scopes = {
         r["value_name"]: r["scope"]
-        for r in require_small(meta.select("value_name", "scope"), MAX_CATALOG_ROWS, "series_meta").collect()
+        for r in small_rows(meta.select("value_name", "panel_position", "small_panel", "role", "scope"),
+                            MAX_CATALOG_ROWS, "series_meta")
     }
     area_cols = [c for c in columns if scopes.get(c) == "area" or c == target]
     shared_cols = [c for c in columns if c not in area_cols]

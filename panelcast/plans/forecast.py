@@ -89,6 +89,10 @@ def evaluate(
     """Fit every candidate on each area's training rows and score the test span."""
     t = Tables(spark, root)
     prep = prepare(spark, root, h, n)
+    # The panel feeds the settings, the split and the future rows across
+    # several actions: materialize it once.
+    prep.panel = cut_lineage(prep.panel)
+    prep.model = FE.HorizonFeatures(prep.target, prep.predictors, h, n).fit(prep.panel)
     split = cut_lineage(prep.split())
     specs = specs_of(t, spec_set)
     grid = model_grid_of(split, specs, spec_set)
