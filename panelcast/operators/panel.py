@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import add_months, month_start
 from panelcast.operators.common import keyed_window
-from panelcast.operators.resample import exact_median, first_value
-from panelcast.session import bounded_broadcast, require_small, small_rows
+from panelcast.operators.resample import first_value, median_pass_one, median_pass_two
+from panelcast.session import bounded_broadcast, cut_lineage, require_small, small_rows
 from panelcast.sources.market import distinct_market_days
 from panelcast.sources.observations import MAX_CATALOG_ROWS, current_observations, normalize_code
 
@@ -103,23 +103,24 @@ def monthly_values(
     """Every catalog series reduced to calendar months with its own reducer.
 
     One row per ``(area_id, value_name, period)`` that has at least one row;
-    area_id is null for national and market series. Rows are split by
-    reducer: "first" is a single mergeable aggregate, "median" the exact
-    two-pass median.
+    area_id is null for national and market series. One aggregate computes
+    every group's earliest value together with the first pass of the exact
+    median; only median groups take the second pass, which reads the same
+    row subtree, so the deduplicated observations are shuffled once.
     """
     rows = source_rows(obs, market, meta, current).withColumn("period", month_start("obs_ts"))
-    firsts = (
-        rows.where(F.col("reducer") == "first")
-        .groupBy(*MONTHLY_KEY)
-        .agg(first_value("value", "obs_ts", skip_nulls).alias("value"))
+    # One row per series-month, read by both the bracket join and the final join.
+    stats = cut_lineage(
+        rows.groupBy(*MONTHLY_KEY).agg(
+            F.max("reducer").alias("reducer"),
+            first_value("value", "obs_ts", skip_nulls).alias("__first"),
+            *median_pass_one("value"),
+        )
     )
-    medians = exact_median(
-        rows.where(F.col("reducer") == "median").select(*MONTHLY_KEY, "value"),
-        MONTHLY_KEY,
-        "value",
-        skip_nulls=skip_nulls,
-    ).select(*MONTHLY_KEY, F.col("median").alias("value"))
-    return firsts.unionByName(medians)
+    median_rows = rows.where(F.col("reducer") == "median")
+    medians = median_pass_two(median_rows, stats, MONTHLY_KEY, "value", skip_nulls, F.col("reducer") == "median")
+    value = F.when(F.col("reducer") == "first", F.col("__first")).otherwise(F.col("median"))
+    return medians.select(*MONTHLY_KEY, value.alias("value"))
 
 
 def _pivot(values: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -155,10 +156,22 @@ def align_panel(monthly: DataFrame, meta: DataFrame, columns: Sequence[str], tar
     return out.select(*PANEL_KEY, *[F.col(c).cast("double").alias(c) for c in columns])
 
 
-def collect_panel(obs: DataFrame, market: DataFrame, meta: DataFrame, small_only: bool = False) -> DataFrame:
-    """The aligned panel: one row per area and target month, one column per series."""
+def collect_panel(
+    obs: DataFrame, market: DataFrame, meta: DataFrame, small_only: bool = False, materialize: bool = True
+) -> DataFrame:
+    """The aligned panel: one row per area and target month, one column per series.
+
+    The monthly values (one row per series and month, far smaller than the
+    observations) are materialized once, so the area and shared pivots read
+    them instead of each re-reducing the observations.
+    """
     cols = panel_columns(meta, small_only)
-    return align_panel(monthly_values(obs, market, meta), meta, cols, target_column(meta))
+    monthly = monthly_values(obs, market, meta)
+    if small_only:
+        monthly = monthly.where(F.col("value_name").isin(cols))
+    if materialize:
+        monthly = cut_lineage(monthly)
+    return align_panel(monthly, meta, cols, target_column(meta))
 
 
 def align_series(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import month_start
 from panelcast.operators.common import all_present, null_safe_join, strict
+from panelcast.session import cut_lineage
 
 Reducer = Callable[[Column], Column]
 
@@ -23,45 +24,38 @@ Reducer = Callable[[Column], Column]
 MEDIAN_SKETCH_ACCURACY = 10_000
 
 
-def exact_median(
-    df: DataFrame,
+def median_pass_one(value: str, accuracy: int = MEDIAN_SKETCH_ACCURACY) -> list[Column]:
+    """First-pass aggregates of the exact median: counts and a sketch bracket."""
+    delta = 3.0 / accuracy
+    return [
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count(value).alias("n_values"),
+        F.percentile_approx(value, [0.5 - delta, 0.5 + delta], accuracy).alias("__br"),
+    ]
+
+
+def median_pass_two(
+    rows: DataFrame,
+    stats: DataFrame,
     keys: Sequence[str],
     value: str,
     skip_nulls: bool = False,
-    accuracy: int = MEDIAN_SKETCH_ACCURACY,
+    groups: Column | None = None,
 ) -> DataFrame:
-    """Exact median per group (mean of the two middle values for even counts).
-
-    Spark's ``median`` buffers every value of a group in one task. A hot group
-    (an hour-by-hour quote series of one hub) would then sit in one task's
-    memory. Instead this is a two-pass selection that only ever buffers a thin
-    slice of any group:
+    """Second pass: read each group's bracketed slice and pick the middle values.
 
-    1. One aggregate gives each group's row counts and a mergeable quantile
-       sketch bracket ``[lo, hi]`` around the middle ranks.
-    2. Rows are joined back to their bracket; those below ``lo`` are only
-       counted and those inside are collected. The middle values are read off
-       the sorted slice at their exact ranks.
-
-    The sketch's rank guarantee makes the bracket always contain the middle
-    ranks; if it ever did not, the job fails instead of returning a wrong value.
-
-    Returns ``keys, median, n_rows, n_values``. Unless ``skip_nulls``, a group
-    with a null value gets a null median.
+    ``stats`` holds the first-pass aggregates per group (and any other
+    columns, which are kept). ``groups`` restricts the pass to the groups
+    that need a median (others get a null one). Adds ``median``.
     """
     keys = list(keys)
-    delta = 3.0 / accuracy
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(value).alias("n_values"),
-        F.percentile_approx(value, [0.5 - delta, 0.5 + delta], accuracy).alias("__br"),
-    )
-    brackets = stats.where(F.col("n_values") > 0).select(
+    wanted = F.col("n_values") > 0 if groups is None else (F.col("n_values") > 0) & groups
+    brackets = stats.where(wanted).select(
         *keys, F.col("__br")[0].alias("__lo"), F.col("__br")[1].alias("__hi")
     )
     v = F.col(value)
     slices = (
-        null_safe_join(df.select(*keys, value).where(v.isNotNull()), brackets, keys)
+        null_safe_join(rows.select(*keys, value).where(v.isNotNull()), brackets, keys)
         .groupBy(*keys)
         .agg(
             F.count_if(v < F.col("__lo")).alias("__below"),
@@ -80,10 +74,42 @@ def exact_median(
     checked = F.when((k1 >= 1) & (k2 <= size), mid).otherwise(
         F.raise_error(F.lit("exact median: quantile bracket missed the middle ranks")).cast("double")
     )
-    med = F.when(n > 0, checked)
+    med = F.when((n > 0) & F.col("__slice").isNotNull(), checked)
     if not skip_nulls:
         med = F.when(F.col("n_values") == F.col("n_rows"), med)
-    return joined.select(*keys, med.alias("median"), "n_rows", "n_values")
+    return joined.withColumn("median", med).drop("__below", "__slice")
+
+
+def exact_median(
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    skip_nulls: bool = False,
+    accuracy: int = MEDIAN_SKETCH_ACCURACY,
+) -> DataFrame:
+    """Exact median per group (mean of the two middle values for even counts).
+
+    Spark's ``median`` buffers every value of a group in one task. A hot group
+    (an hour-by-hour quote series of one hub) would then sit in one task's
+    memory. Instead this is a two-pass selection that only ever buffers a thin
+    slice of any group:
+
+    1. One aggregate gives each group's row counts and a mergeable quantile
+       sketch bracket ``[lo, hi]`` around the middle ranks.
+    2. Rows are joined back to their bracket; those below ``lo`` are only
+       counted and those inside are collected. The middle values are read off
+       the sorted slice at their exact ranks.
+
+    The sketch's rank guarantee makes the bracket always contain the middle
+    ranks; if it ever did not, the job fails instead of returning a wrong value.
+
+    Returns ``keys, median, n_rows, n_values``. Unless ``skip_nulls``, a group
+    with a null value gets a null median.
+    """
+    keys = list(keys)
+    # One row per group, read by both the bracket join and the final join.
+    stats = cut_lineage(df.groupBy(*keys).agg(*median_pass_one(value, accuracy)))
+    return median_pass_two(df, stats, keys, value, skip_nulls).select(*keys, "median", "n_rows", "n_values")
 
 
 def with_period(df: DataFrame, ts: str = "obs_ts") -> DataFrame:
