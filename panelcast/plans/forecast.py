@@ -55,8 +55,14 @@ def model_grid_of(features: DataFrame, specs: DataFrame, spec_set: str) -> DataF
     )
 
 
-def _fit_partitions(spark: SparkSession) -> int:
-    return max(spark.sparkContext.defaultParallelism * 2, 2)
+def fit_partitions(spark: SparkSession) -> int:
+    """Partitions of the CPU-bound fit stage.
+
+    Fit costs differ a lot between groups (the order search may try a few
+    or dozens of models), so there are several small partitions per core and
+    the scheduler balances them as cores free up.
+    """
+    return max(spark.sparkContext.defaultParallelism * 8, 2)
 
 
 def _forecast_rows(rows: DataFrame, grid: DataFrame, cols: list[str]) -> DataFrame:
@@ -109,7 +115,7 @@ def evaluate(
         grid = grid.unionByName(uni)
     cols = feature_columns(prep)
     train = split.where(F.col("split") == "train")
-    models = cut_lineage(J.fit_models(J.model_rows(train, grid, prep.target, cols), _fit_partitions(spark)))
+    models = cut_lineage(J.fit_models(J.model_rows(train, grid, prep.target, cols), fit_partitions(spark)))
     test = split.where(F.col("split") == "test")
     fc = J.forecast_models(models, _forecast_rows(test, grid, cols))
     preds = fc.join(test.select("area_id", "period", F.col(prep.target).alias("actual")), ["area_id", "period"], "left")
@@ -139,7 +145,7 @@ def _train_models(spark: SparkSession, root: str, spec_set: str, h: int, n: int,
     grid = keep(model_grid_of(split, specs_of(t, spec_set), spec_set))
     train = split.where(F.col("split") == "train")
     rows = J.model_rows(train, grid, prep.target, feature_columns(prep))
-    return J.fit_models(rows, _fit_partitions(spark)).select(*MODEL_TABLE_OUT)
+    return J.fit_models(rows, fit_partitions(spark)).select(*MODEL_TABLE_OUT)
 
 
 def arima_fit(spark: SparkSession, root: str, h: int = 6, n: int = 12) -> DataFrame:
@@ -196,7 +202,7 @@ def refit(ev: Evaluation, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
     grid = ev.grid.join(winners.where(F.col("status") == "ok").select("area_id", "model_id"), ["area_id", "model_id"])
     grid = grid.withColumn("arima_order", F.lit(None).cast(grid.schema["arima_order"].dataType))
     rows = J.model_rows(ev.split, grid, ev.prep.target, feature_columns(ev.prep))
-    return cut_lineage(J.fit_models(rows, _fit_partitions(spark))), grid
+    return cut_lineage(J.fit_models(rows, fit_partitions(spark))), grid
 
 
 def refit_best(spark: SparkSession, root: str, h: int = 6, n: int = 12, spec_set: str = "dashboard") -> DataFrame:
