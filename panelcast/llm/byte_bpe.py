@@ -154,9 +154,12 @@ def decode(ids: Column | str, ranks_file: str) -> Column:
     return raw(ids)
 
 
-def tokenized(docs: DataFrame, ranks_file: str, text: str = "text") -> DataFrame:
-    """``doc_id``, the ids of its whole text, and the bytes that they decode to, row by row."""
-    ids = docs.select("doc_id", encode(F.col(text).cast("string"), ranks_file).alias("ids"))
+def tokenized(docs: DataFrame, ranks_file: str, text: str = "text", keep: list[Column] | None = None) -> DataFrame:
+    """``doc_id``, the ids of its whole text, the bytes that they decode to, and columns to keep, row by row.
+
+    Null and empty texts have no ids. Repeated rows and null keys stay as they are.
+    """
+    ids = docs.select("doc_id", *(keep or []), encode(F.col(text).cast("string"), ranks_file).alias("ids"))
     return ids.withColumn("decoded", decode("ids", ranks_file))
 
 
