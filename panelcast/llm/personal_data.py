@@ -37,17 +37,17 @@ _LOCAL = "[A-Za-z0-9._%+-]"
 # A search goes on where the last match ended (\G) or at the start of a run: a
 # match that fails from there fails from every later place in the run as well.
 BASE_RULES = (
-    Rule("email", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
-    Rule("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda hit: hit.rlike(rf"^{_PART}(?:\.{_PART}){{3}}$")),
+    Rule("email", rf"(?={_LOCAL})(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", holds="@"),
+    Rule("ip", r"(?=[0-9])(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", lambda hit: hit.rlike(rf"^{_PART}(?:\.{_PART}){{3}}$")),
     Rule("card", r"[0-9](?:[\x20-]?[0-9])++", _card),
-    Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda hit: F.char_length(_digits(hit)).between(8, 15)),
+    Rule("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda hit: F.char_length(_digits(hit)).between(8, 15), "+"),
 )
 # Forms that may or may not be personal data; the classifier decides.
 MAYBE_RULES = (
-    Rule("local_phone", r"(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])"),
-    Rule("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
-    Rule("account", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}+(?![A-Za-z0-9])"),
-    Rule("person", r"(?<![\p{L}])(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\.?\x20\p{Lu}\p{Ll}++(?:\x20\p{Lu}\p{Ll}++)?+"),
+    Rule("local_phone", r"(?=[(0-9])(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])"),
+    Rule("national_id", r"(?=[0-9]{3}-)(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
+    Rule("account", r"(?=[A-Z]{2}[0-9])(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}+(?![A-Za-z0-9])"),
+    Rule("person", r"(?=[MDPHFS][a-z]{1,3}[.\x20])(?<![\p{L}])(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\.?\x20\p{Lu}\p{Ll}++(?:\x20\p{Lu}\p{Ll}++)?+"),
 )
 RULES = BASE_RULES + MAYBE_RULES
 

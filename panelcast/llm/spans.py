@@ -28,6 +28,7 @@ class Rule:
     kind: str
     pattern: str
     keep: Callable[[Column], Column] | None = None
+    holds: str = ""  # characters that every match has; texts without them aren't searched
 
 
 def spans_of(text: Column, rule: Rule, rank: int, wanted: Column | None = None) -> Column:
@@ -61,6 +62,8 @@ def spans_of(text: Column, rule: Rule, rank: int, wanted: Column | None = None)
     if rule.keep is not None:
         found = F.filter(found, lambda span: rule.keep(span["hit"]))
     seen = text.rlike(rule.pattern)
+    if rule.holds:
+        seen = F.contains(text, F.lit(rule.holds)) & seen
     return F.when(seen if wanted is None else wanted & seen, found).otherwise(empty)
 
 

@@ -2,11 +2,10 @@
 
 The lexicon keeps terms within a band of document frequency: not the words that
 every text has, nor those that occur almost nowhere. Several random sub-lexicons
-are drawn from it, and a text's distinct terms in each are sorted and hashed. The
-sub-lexicons are nested, each level keeping half of the terms of the one before;
-a text is hashed at the sparsest level that still holds a term of it. Long and
-short texts are thus described alike, and the share of equal hashes says how
-alike two texts are.
+are drawn from it, and the set of a text's distinct terms in each is hashed. The
+sub-lexicons range from dense to sparse, so that long and short texts alike meet
+some that hold just a few of their terms; the share of equal hashes among those
+says how alike two texts are.
 
 All work runs as DataFrame operations.
 """
@@ -18,7 +17,9 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_table, stored, whole_text
 
-LEXICONS = 24
+# Random lexicons: for each draw, one per level, which keeps 2 ** -level of the terms.
+DRAWS = 4
+LEVELS = range(1, 9)
 # Document frequency of lexicon terms, as a share of all documents. The lower end
 # also bounds the lexicon: it has at most (distinct terms of a mean document) /
 # LEAST_SHARE terms, however many documents there are.
@@ -38,48 +39,54 @@ def build_lexicon(docs: DataFrame, text: str = "text", least: float = LEAST_SHAR
     return counts.where(F.col("count").between(least * n, max(most * n, 1))).select("term")
 
 
-def _hash_lexicons(found: Column, lexicons: int) -> Column:
-    """For each random lexicon, the hash of the sorted terms at the sparsest level that has any."""
+def _hash_lexicons() -> list[Column]:
+    """For each random lexicon, the hash of the set of its terms that a text holds; null if it holds none.
 
-    def of(number: int) -> Column:
-        def fold(state: Column, term: Column) -> Column:
-            mixed = F.xxhash64(F.lit(number), term)
-            level = mixed.bitwiseAND(-mixed)  # its lowest set bit: half of all terms pass each further level
-            return (
-                F.when(level > state["level"], F.struct(level.alias("level"), F.xxhash64(mixed).alias("hash")))
-                .when(level == state["level"], F.struct(level.alias("level"), F.xxhash64(state["hash"], mixed).alias("hash")))
-                .otherwise(state)
-            )
-
-        start = F.struct(F.lit(0).cast("long").alias("level"), F.lit(0).cast("long").alias("hash"))
-        return F.aggregate(found, start, fold, lambda state: F.lpad(F.lower(F.hex(state["hash"].bitwiseAND(0xFFFFFFFF))), 8, "0"))
-
-    return F.concat_ws("", *[of(number) for number in range(lexicons)])
+    Equal sets have equal hashes in whatever order their terms come, so nothing has to be sorted.
+    """
+    return [
+        F.bit_xor(F.when(F.col(f"draw_{draw}").bitwiseAND((1 << level) - 1) == 0, F.xxhash64(f"draw_{draw}"))).alias(f"lexicon_{draw}_{level}")
+        for draw in range(DRAWS)
+        for level in LEVELS
+    ]
 
 
-def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], text: str = "text", lexicons: int = LEXICONS) -> DataFrame:
+def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``keys`` and ``fingerprint``, one row per combination of keys, which must tell the rows apart.
 
     Equal texts have equal fingerprints. A text without lexicon terms, also a
     null or empty one, is fingerprinted by a hash of its whole text.
     """
     whole = texts.select(*keys, whole_text(text).alias("whole"))
-    rows = whole.select(*keys, F.md5("whole").alias("digest"), F.explode_outer(terms(F.col("whole"))).alias("t"))
-    rows = rows.select(*keys, "digest", F.xxhash64("t").alias("term"))
-    held = rows.join(F.broadcast(lexicon.withColumn("held", F.lit(True))), "term", "left")  # bounded, see LEAST_SHARE
-    found = held.groupBy(*keys).agg(
-        F.first("digest").alias("digest"), F.array_sort(F.collect_list(F.when(F.col("held"), F.col("term")))).alias("found")
-    )
-    plain = F.rpad(F.col("digest"), 8 * lexicons, "0")
-    return found.select(
-        *keys, F.when(F.size("found") > 0, _hash_lexicons(F.col("found"), lexicons)).otherwise(plain).alias("fingerprint")
-    )
-
-
-def likeness(left: Column, right: Column, lexicons: int = LEXICONS) -> Column:
-    """Share of the lexicons in which two fingerprints agree, from 0 to 1."""
-    same = [(F.substring(left, 8 * i + 1, 8) == F.substring(right, 8 * i + 1, 8)).cast("int") for i in range(lexicons)]
-    return F.when(left == right, 1.0).otherwise(sum(same[1:], same[0]) / F.lit(float(lexicons)))
+    # What is computed from whole texts comes before the rows multiply.
+    rows = whole.select(*keys, F.md5("whole").alias("digest"), terms(F.col("whole")).alias("words"))
+    rows = rows.select(*keys, "digest", F.explode_outer("words").alias("t")).select(*keys, "digest", F.xxhash64("t").alias("term"))
+    drawn = lexicon.select("term", *[F.xxhash64(F.lit(d), "term").alias(f"draw_{d}") for d in range(DRAWS)])
+    held = rows.join(F.broadcast(drawn), "term", "left")  # bounded, see LEAST_SHARE
+    found = held.groupBy(*keys, "digest").agg(F.count("draw_0").alias("found"), *_hash_lexicons())
+    parts = [
+        F.coalesce(F.lpad(F.lower(F.hex(F.col(f"lexicon_{d}_{v}").bitwiseAND(0xFFFFFFFF))), 8, "0"), F.lit("-" * 8))
+        for d in range(DRAWS)
+        for v in LEVELS
+    ]
+    return found.select(*keys, F.when(F.col("found") > 0, F.concat(*parts)).otherwise(F.col("digest")).alias("fingerprint"))
+
+
+def likeness(left: Column, right: Column) -> Column:
+    """How far two fingerprints agree, from 0 to 1.
+
+    Each lexicon that holds terms of either text counts by how sparse it is: a
+    dense one changes with any edit, a sparse one stays in proportion to what
+    the texts share.
+    """
+    weights = F.array(*[F.lit(1 << level) for _ in range(DRAWS) for level in LEVELS])
+    parts = lambda side: F.regexp_extract_all(side, F.lit(".{8}"), F.lit(0))
+    pairs = F.arrays_zip(parts(left).alias("a"), parts(right).alias("b"), weights.alias("weight"))
+    held = F.filter(pairs, lambda p: (p["a"] != "-" * 8) | (p["b"] != "-" * 8))
+    total = lambda chosen: F.aggregate(chosen, F.lit(0), lambda sum_, p: sum_ + p["weight"])
+    both = (F.length(left) > 32) & (F.length(right) > 32)  # neither is the hash of a whole text
+    share = total(F.filter(held, lambda p: p["a"] == p["b"])) / F.greatest(total(held), F.lit(1))
+    return F.when(left == right, 1.0).when(both, share).otherwise(0.0)
 
 
 def with_next(docs: DataFrame, key: str = "doc_id", text: str = "text", buckets: int | None = None) -> DataFrame:
@@ -133,13 +140,11 @@ def fingerprint_report(spark: SparkSession, folder: str) -> DataFrame:
         "bucket", "key", "next_key", size.cast("long").alias("n_chars"), "whole",
         F.concat(F.substring("whole", F.lit(1), size - half), F.substring("next_whole", F.lit(1), half)).alias("edited"),
     )
-    both = rows.select(
-        "bucket", "key", "next_key", "n_chars", F.sha2("edited", 256).alias("edited_sha256"),
-        F.explode(F.array(F.struct(F.lit(0).alias("version"), F.col("whole").alias("text")),
-                          F.struct(F.lit(1).alias("version"), F.col("edited").alias("text")))).alias("v"),
-    ).select("bucket", "key", "next_key", "n_chars", "edited_sha256", "v.*")
-    keys = ["bucket", "key", "next_key", "n_chars", "edited_sha256", "version"]
-    marks = fingerprint(both, lexicon, keys).groupBy(*keys[:-1]).agg(
+    versions = F.array(*[F.struct(F.lit(i).alias("version"), F.col(c).alias("text")) for i, c in enumerate(("whole", "edited"))])
+    kept = ["bucket", "key", "next_key", "n_chars", "edited_sha256"]
+    both = rows.withColumn("edited_sha256", F.sha2("edited", 256)).select(*kept, versions.alias("versions"))
+    both = both.select(*kept, F.explode("versions").alias("v")).select(*kept, "v.*")
+    marks = fingerprint(both, lexicon, [*kept, "version"]).groupBy(*kept).agg(
         F.max(F.when(F.col("version") == 0, F.col("fingerprint"))).alias("fingerprint"),
         F.max(F.when(F.col("version") == 1, F.col("fingerprint"))).alias("edited_fingerprint"),
     )
