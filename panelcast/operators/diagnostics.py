@@ -16,8 +16,8 @@ from panelcast.operators.common import keyed_window
 from panelcast.operators.features import lag_name
 from panelcast.operators.panel import KEYS
 from panelcast.operators.resample import exact_median
-from panelcast.session import require_small
-from panelcast.sources.observations import MAX_CATALOG_ROWS, normalize_code
+
+from panelcast.sources.observations import normalize_code
 
 
 def missing_profile(panel: DataFrame, columns: Sequence[str], keys: Sequence[str] = KEYS) -> DataFrame:
@@ -163,9 +163,7 @@ def time_index_audit(obs: DataFrame, meta: DataFrame) -> DataFrame:
     revision; a missing month is a calendar month between a monthly series'
     first and last period with no row.
     """
-    cat = require_small(
-        meta.select(normalize_code("series_code").alias("series_code"), "frequency"), MAX_CATALOG_ROWS, "series_meta"
-    )
+    cat = meta.select(normalize_code("series_code").alias("series_code"), "frequency")
     rows = (
         obs.dropDuplicates(["obs_id"])
         .select("area_id", normalize_code("series_code").alias("series_code"), "obs_ts")

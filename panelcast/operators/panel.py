@@ -16,21 +16,18 @@ from pyspark.sql import functions as F
 from panelcast.functions.calendar import add_months, month_start
 from panelcast.operators.common import keyed_window
 from panelcast.operators.resample import first_value, median_pass_one, median_pass_two
-from panelcast.session import bounded_broadcast, cut_lineage, require_small, small_rows
+from panelcast.session import cut_lineage
 from panelcast.sources.market import distinct_market_days
-from panelcast.sources.observations import MAX_CATALOG_ROWS, current_observations, normalize_code
+from panelcast.sources.observations import current_observations, normalize_code
 
 KEYS = ["area_id"]
 
-# Shared (national, market) series have one row per calendar month.
-MAX_SHARED_MONTHS = 50_000
 PANEL_KEY = ["area_id", "period"]
 
 
 def series_catalog_rows(meta: DataFrame) -> DataFrame:
-    """Normalized catalog rows, broadcast after a size check."""
-    return require_small(
-        meta.select(
+    """Catalog rows with normalized codes."""
+    return meta.select(
             normalize_code("series_code").alias("series_code"),
             "value_name",
             "reducer",
@@ -38,29 +35,29 @@ def series_catalog_rows(meta: DataFrame) -> DataFrame:
             "panel_position",
             "small_panel",
             "role",
-        ),
-        MAX_CATALOG_ROWS,
-        "series_meta",
-    )
+        )
 
 
 def panel_columns(meta: DataFrame, small_only: bool = False) -> list[str]:
     """Panel value columns in panel_position order.
 
-    The catalog is a small, size-checked table; its column names decide the
+    The catalog has one row per series; its column names decide the
     panel's schema, so they are read on the driver.
     """
-    rows = small_rows(meta.select("value_name", "panel_position", "small_panel", "role", "scope"),
-                      MAX_CATALOG_ROWS, "series_meta")
+    rows = meta.select("value_name", "panel_position", "small_panel", "role", "scope").collect()
     if small_only:
         rows = [r for r in rows if r["small_panel"]]
     return [r["value_name"] for r in sorted(rows, key=lambda r: (r["panel_position"], r["value_name"]))]
 
 
+def only_series(meta: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The catalog rows of some series. Rows of other series then drop out before anything is shuffled."""
+    return meta.where(F.col("value_name").isin(list(names)))
+
+
 def target_column(meta: DataFrame) -> str:
     """The catalog's target series (role 'target')."""
-    rows = [r for r in small_rows(meta.select("value_name", "panel_position", "small_panel", "role", "scope"),
-                                  MAX_CATALOG_ROWS, "series_meta") if r["role"] == "target"]
+    rows = [r for r in meta.select("value_name", "panel_position", "small_panel", "role", "scope").collect() if r["role"] == "target"]
     if len(rows) != 1:
         raise ValueError("series_meta must name exactly one target series")
     return rows[0]["value_name"]
@@ -134,13 +131,11 @@ def align_panel(monthly: DataFrame, meta: DataFrame, columns: Sequence[str], tar
     Area-scoped series are pivoted in a single aggregate keyed by
     ``(area_id, period)``: one shuffle instead of a chain of joins. Shared
     series (national, market) are pivoted by ``period`` alone; that table has
-    one row per calendar month and is broadcast after a size check (a shuffled
-    join beyond the bound).
+    one row per calendar month; Spark chooses how to join it.
     """
     scopes = {
         r["value_name"]: r["scope"]
-        for r in small_rows(meta.select("value_name", "panel_position", "small_panel", "role", "scope"),
-                            MAX_CATALOG_ROWS, "series_meta")
+        for r in meta.select("value_name", "panel_position", "small_panel", "role", "scope").collect()
     }
     area_cols = [c for c in columns if scopes.get(c) == "area" or c == target]
     shared_cols = [c for c in columns if c not in area_cols]
@@ -152,7 +147,7 @@ def align_panel(monthly: DataFrame, meta: DataFrame, columns: Sequence[str], tar
         shared = _pivot(shared_vals, ["period"], shared_cols).select(
             "period", *[F.col(f"{c}.v").alias(c) for c in shared_cols]
         )
-        out = out.join(bounded_broadcast(shared, MAX_SHARED_MONTHS), "period", "left")
+        out = out.join(shared, "period", "left")
     return out.select(*PANEL_KEY, *[F.col(c).cast("double").alias(c) for c in columns])
 
 
@@ -166,9 +161,7 @@ def collect_panel(
     them instead of each re-reducing the observations.
     """
     cols = panel_columns(meta, small_only)
-    monthly = monthly_values(obs, market, meta)
-    if small_only:
-        monthly = monthly.where(F.col("value_name").isin(cols))
+    monthly = monthly_values(obs, market, only_series(meta, [*cols, target_column(meta)]))
     if materialize:
         monthly = cut_lineage(monthly)
     return align_panel(monthly, meta, cols, target_column(meta))
@@ -183,7 +176,7 @@ def align_series(
     """The target's months with the chosen series attached, in the given order."""
     target = target_column(meta)
     cols = [target, *[c for c in attach if c != target]]
-    return align_panel(monthly_values(obs, market, meta), meta, cols, target)
+    return align_panel(monthly_values(obs, market, only_series(meta, cols)), meta, cols, target)
 
 
 def panel_long(panel: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -54,25 +54,34 @@ def median_pass_two(
         *keys, F.col("__br")[0].alias("__lo"), F.col("__br")[1].alias("__hi")
     )
     v = F.col(value)
+    # Equal values become one counted row first: ties take no room, and a hot
+    # group spreads over its values before its rows meet.
+    counted = rows.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__times"))
     slices = (
-        null_safe_join(rows.select(*keys, value).where(v.isNotNull()), brackets, keys)
+        null_safe_join(counted, brackets, keys)
         .groupBy(*keys)
         .agg(
-            F.count_if(v < F.col("__lo")).alias("__below"),
-            F.collect_list(F.when((v >= F.col("__lo")) & (v <= F.col("__hi")), v)).alias("__slice"),
+            F.sum(F.when(v < F.col("__lo"), F.col("__times")).otherwise(0)).alias("__below"),
+            F.collect_list(
+                F.when((v >= F.col("__lo")) & (v <= F.col("__hi")), F.struct(v.alias("v"), F.col("__times").alias("times")))
+            ).alias("__slice"),
         )
     )
     joined = null_safe_join(stats.drop("__br"), slices, keys, "left")
     n = F.col("n_values")
-    k1 = ((n + 1) / 2).cast("long") - F.col("__below")
-    k2 = (n / 2).cast("long") + 1 - F.col("__below")
-    ordered = F.array_sort("__slice")
-    size = F.size(ordered)
-    mid = (F.element_at(ordered, F.greatest(k1, F.lit(1)).cast("int")) + F.element_at(
-        ordered, F.least(F.greatest(k2, F.lit(1)), F.greatest(size, F.lit(1))).cast("int")
-    )) / 2.0
-    checked = F.when((k1 >= 1) & (k2 <= size), mid).otherwise(
-        F.raise_error(F.lit("exact median: quantile bracket missed the middle ranks")).cast("double")
+    k1, k2 = F.floor((n + 1) / 2), F.floor(n / 2) + 1  # ranks of the two middle values
+    found = F.struct(F.col("__below").alias("seen"), F.lit(None).cast("double").alias("a"), F.lit(None).cast("double").alias("b"))
+
+    def count_up(state: Column, item: Column) -> Column:
+        seen = state["seen"] + item["times"]
+        at = lambda name, rank: F.when(
+            state[name].isNull() & (state["seen"] < rank) & (seen >= rank), item["v"].cast("double")
+        ).otherwise(state[name]).alias(name)
+        return F.struct(seen.alias("seen"), at("a", k1), at("b", k2))
+
+    mid = F.aggregate(F.array_sort("__slice"), found, count_up, lambda s: (s["a"] + s["b"]) / 2.0)
+    checked = F.coalesce(
+        mid, F.raise_error(F.lit("exact median: quantile bracket missed the middle ranks")).cast("double")
     )
     med = F.when((n > 0) & F.col("__slice").isNotNull(), checked)
     if not skip_nulls:
@@ -96,9 +105,9 @@ def exact_median(
 
     1. One aggregate gives each group's row counts and a mergeable quantile
        sketch bracket ``[lo, hi]`` around the middle ranks.
-    2. Rows are joined back to their bracket; those below ``lo`` are only
-       counted and those inside are collected. The middle values are read off
-       the sorted slice at their exact ranks.
+    2. Distinct values with their counts are joined to the bracket; those
+       below ``lo`` are only counted and those inside are collected. The middle
+       values are read off the sorted slice at their exact ranks.
 
     The sketch's rank guarantee makes the bracket always contain the middle
     ranks; if it ever did not, the job fails instead of returning a wrong value.

@@ -29,17 +29,16 @@ from panelcast.plans.collect import SMALL_PANEL_CTE
 from panelcast.plans.evaluate import split_cte
 from panelcast.plans.explore import FUTURE_FEATURES_SQL, tail_counts_cte
 from panelcast.plans.prepare import Prepared, prepare
-from panelcast.session import cut_lineage, require_small
+from panelcast.session import cut_lineage
 from panelcast.sources.tables import Tables
 
 # Model specifications are a short, fixed catalog.
-MAX_SPECS = 10_000
 UNIVARIATE_ID = "univariate"
 
 
 def specs_of(t: Tables, spec_set: str) -> DataFrame:
-    """The candidate specs of one set, size-checked for broadcast."""
-    return require_small(t.model_specs.where(F.col("spec_set") == spec_set), MAX_SPECS, "model_specs")
+    """The candidate specs of one set."""
+    return t.model_specs.where(F.col("spec_set") == spec_set)
 
 
 def feature_columns(prep: Prepared) -> list[str]:
@@ -241,13 +240,16 @@ def auto_forecast(
         renamed = renamed.withColumnRenamed(f"{float(L)}_lower", f"lower_{tag}").withColumnRenamed(
             f"{float(L)}_upper", f"upper_{tag}"
         )
-    winners = _winners(ev).select("area_id", F.col("model_id").alias("best_model"), F.col("status").alias("win_status"))
+    # Areas without feature rows have no scores, but still get a row that says so.
+    winners = ev.prep.panel.select("area_id").distinct().join(_winners(ev), "area_id", "left").select(
+        "area_id", F.col("model_id").alias("best_model"), F.coalesce("status", F.lit("no_scored_model")).alias("win_status")
+    )
     fut = future.select("area_id", "step", "period", F.col("status").alias("regressor_status"))
     fitted = models.select("area_id", F.col("status").alias("fit_status"))
     out = (
         winners.join(fut, "area_id", "left")
         .join(fitted, "area_id", "left")
-        .join(renamed.drop("model_id"), ["area_id", "step", "period"], "left")
+        .join(renamed.drop("model_id", "step"), ["area_id", "period"], "left")
         .join(ev.grid.select("area_id", F.col("model_id").alias("best_model"), "label"), ["area_id", "best_model"], "left")
     )
     status = (
@@ -306,8 +308,12 @@ def _pinned_parts(spark: SparkSession, root: str, h: int, n: int, regressor: str
 
 def pinned_fit(spark: SparkSession, root: str, h: int = 6, n: int = 12, regressor: str = "lag_index_energy") -> DataFrame:
     """Closed-form pinned models per area: random walk, with drift, and regression on the index lag."""
-    _, walks, reg = _pinned_parts(spark, root, h, n, regressor)
-    return walks.select(*PN.MODEL_TABLE_COLUMNS).unionByName(reg.select(*PN.MODEL_TABLE_COLUMNS))
+    prep, walks, reg = _pinned_parts(spark, root, h, n, regressor)
+    found = walks.select(*PN.MODEL_TABLE_COLUMNS).unionByName(reg.select(*PN.MODEL_TABLE_COLUMNS))
+    models = F.explode(F.array(*[F.lit(m) for m in (PN.RW, PN.RW_DRIFT, PN.REG_INDEX)])).alias("model_id")
+    every = prep.panel.select("area_id").distinct().select("area_id", models)
+    filled = {"status": F.coalesce("status", F.lit("too_short")), "n_obs": F.coalesce("n_obs", F.lit(0).cast("long"))}
+    return every.join(found, ["area_id", "model_id"], "left").withColumns(filled).select(*PN.MODEL_TABLE_COLUMNS)
 
 
 def forecast_steps(spark: SparkSession, root: str, h: int = 6, n: int = 12) -> DataFrame:
@@ -360,7 +366,7 @@ def _pinned_ml(spark: SparkSession, root: str, model_id: str, kind: str, cols: l
     prep = prepare(spark, root)
     series = prep.panel.select("area_id", "period", F.col(prep.target).alias("y"))
     fitted = J.fit_pinned_ml(series, kind)
-    spec = require_small(t.model_specs.where(F.col("model_id") == model_id).select("model_id", "arima_order"), 1, model_id)
+    spec = t.model_specs.where(F.col("model_id") == model_id).select("model_id", "arima_order")
     out = fitted.withColumn("model_id", F.lit(model_id)).join(spec, "model_id")
     return out.select(*cols)
 

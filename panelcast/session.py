@@ -1,4 +1,4 @@
-"""Session helpers: configuration, shared work folders and size-checked broadcasts."""
+"""Session helpers: configuration and shared work folders."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Spark settings the jobs are written for. AQE re-plans joins and partition
 # counts from runtime sizes and splits skewed join partitions; the session time
@@ -111,55 +110,3 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-class SizeCheckError(ValueError):
-    """Raised when a side that must stay small exceeds its bound."""
-
-
-_COUNTS: dict[tuple, int] = {}
-
-
-def _count_once(df: DataFrame) -> int:
-    """Row count of a catalog-like DataFrame, remembered per session and plan.
-
-    Catalogs are read many times by one job; their size is checked once.
-    """
-    key = (id(df.sparkSession.sparkContext), df.semanticHash())
-    if key not in _COUNTS:
-        _COUNTS[key] = df.count()
-    return _COUNTS[key]
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked against a bound.
-
-    Counting runs one small job. Above the bound the DataFrame is returned
-    without a hint, so the optimizer falls back to a shuffled join.
-    """
-    n = df.count()
-    if n <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def require_small(df: DataFrame, max_rows: int, what: str) -> DataFrame:
-    """Check that a table that is small by nature (a catalog) really is, then broadcast it."""
-    n = _count_once(df)
-    if n > max_rows:
-        raise SizeCheckError(f"{what} has {n} rows; at most {max_rows} are expected")
-    return F.broadcast(df)
-
-
-_ROWS: dict[tuple, list] = {}
-
-
-def small_rows(df: DataFrame, max_rows: int, what: str) -> list:
-    """Collect a small catalog to the driver once per session and plan (size-checked)."""
-    key = (id(df.sparkSession.sparkContext), df.semanticHash())
-    if key not in _ROWS:
-        rows = df.limit(max_rows + 1).collect()
-        if len(rows) > max_rows:
-            raise SizeCheckError(f"{what} has more than {max_rows} rows")
-        _ROWS[key] = rows
-    return _ROWS[key]

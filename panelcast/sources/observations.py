@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.common import clean_measure
-from panelcast.session import require_small
+
 
 # series_meta is a catalog: one row per known series code.
-MAX_CATALOG_ROWS = 100_000
 
 OBSERVATION_COLUMNS = ["area_id", "series_code", "obs_ts", "value", "obs_id", "landed_at"]
 OBSERVATION_KEY = ["area_id", "series_code", "obs_ts"]
@@ -29,12 +28,8 @@ def normalize_code(c: Column | str) -> Column:
 
 
 def catalog_scopes(meta: DataFrame) -> DataFrame:
-    """(code, scope) of every known series, broadcast after a size check."""
-    return require_small(
-        meta.select(normalize_code("series_code").alias("__code"), F.col("scope").alias("__scope")),
-        MAX_CATALOG_ROWS,
-        "series_meta",
-    )
+    """(code, scope) of every known series."""
+    return meta.select(normalize_code("series_code").alias("__code"), F.col("scope").alias("__scope"))
 
 
 def classify_observations(obs: DataFrame, meta: DataFrame) -> DataFrame:
