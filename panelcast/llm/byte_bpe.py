@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -24,8 +25,8 @@ from panelcast.llm.common import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
-# Encoded words that a Python worker remembers.
-REMEMBERED = 1 << 18
+# Encoded words that a Python worker remembers, at about 300 bytes each.
+REMEMBERED = 1 << 20
 
 # A space between two spaces, or at the end behind one, belongs to a longer run.
 _LONG_RUN = re.compile(r"\s (?:\s|$)")
@@ -44,6 +45,11 @@ def encode_words(text: str, first, later) -> bytes:
     return first(head) + b"".join(map(later, words))
 
 
+def packed(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class BytePairs:
     """Encoder and decoder for one table of ranks (token bytes to id)."""
 
@@ -52,6 +58,7 @@ class BytePairs:
         self.tokens = {number: token for token, number in ranks.items()}
         self.none = max(ranks.values()) + 1  # the rank of a pair that can't merge
         self.pattern = regex.compile(pattern)
+        self._piece = lru_cache(REMEMBERED // 4)(self._encode_piece)
         self._first = lru_cache(REMEMBERED // 8)(self._encode_part)
         self._later = lru_cache(REMEMBERED)(lambda word: self._encode_part(" " + word))
 
@@ -105,8 +112,10 @@ class BytePairs:
         return ids
 
     def _encode_part(self, part: str) -> bytes:
-        ids = [i for piece in self.pattern.findall(part) for i in self.merge(piece.encode())]
-        return np.array(ids, "<u4").tobytes()
+        return b"".join(map(self._piece, self.pattern.findall(part)))
+
+    def _encode_piece(self, piece: str) -> bytes:
+        return packed(self.merge(piece.encode()))
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a text."""

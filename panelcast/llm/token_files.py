@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.byte_bpe import REMEMBERED, encode_words, list_array, tokenizer_path
+from panelcast.llm.byte_bpe import REMEMBERED, encode_words, list_array, packed, tokenizer_path
 from panelcast.llm.common import prepare, read_table, whole_text
 from panelcast.session import fresh_path
 
@@ -48,7 +48,7 @@ class _Words:
         self.later = lru_cache(REMEMBERED)(lambda word: self._encode(" " + word))
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def ids(self, text: str | None) -> np.ndarray:
         """Ids of a text and the end id."""
