@@ -127,7 +127,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    scored = quality_score(docs, docs.join(labels.where(~held_out), "doc_id"))
+    # Labels are drawn before texts are joined: 6 * SAMPLE rows at most, so no text is shuffled.
+    known = labels.where(~held_out)
+    good, bad = (known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(3 * SAMPLE) for q in (1, 0))
+    scored = quality_score(docs, docs.join(F.broadcast(good.unionAll(bad)), "doc_id"))
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )
