@@ -29,7 +29,7 @@ RANKS_FILE = "byte_bpe_50k.tiktoken"
 REMEMBERED = 1 << 20
 
 # A space between two spaces, or at the end behind one, belongs to a longer run.
-_LONG_RUN = re.compile(r"\s (?:\s|$)")
+LONG_RUN = re.compile(r"\s (?:\s|$)")
 
 
 def encode_words(text: str, first, later) -> bytes:
@@ -39,7 +39,7 @@ def encode_words(text: str, first, later) -> bytes:
     can be cut before each single space. A text with longer runs of white space
     is encoded as one piece.
     """
-    if _LONG_RUN.search(text):
+    if LONG_RUN.search(text):
         return first.__wrapped__(text)
     head, *words = text.split(" ")
     return first(head) + b"".join(map(later, words))
@@ -68,11 +68,12 @@ class BytePairs:
         if piece in ranks:
             return [ranks[piece]]
         width = 1 << (n - 2).bit_length() if n > 2 else 1
-        tree = [none] * (2 * width)
-        for i in range(n - 1):
-            tree[width + i] = ranks.get(piece[i : i + 2], none)
-        for node in range(width - 1, 0, -1):
-            tree[node] = min(tree[2 * node], tree[2 * node + 1])
+        level = [ranks.get(piece[i : i + 2], none) for i in range(n - 1)] + [none] * (width - n + 1)
+        tree = level
+        while len(level) > 1:
+            level = list(map(min, level[::2], level[1::2]))
+            tree = level + tree
+        tree = [none, *tree]  # the root is at 1, the children of a node at twice its place
         after = list(range(1, n + 1))  # where the token that starts here ends
         before = list(range(-1, n - 1))  # where the token before it starts
 
@@ -80,11 +81,13 @@ class BytePairs:
             node = width + at
             tree[node] = rank
             while node > 1:
-                node //= 2
-                least = min(tree[2 * node], tree[2 * node + 1])
-                if tree[node] == least:
+                other = tree[node ^ 1]
+                if other < rank:
+                    rank = other
+                node >>= 1
+                if tree[node] == rank:
                     break
-                tree[node] = least
+                tree[node] = rank
 
         while (least := tree[1]) < none:
             node = 1

@@ -21,8 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcast.llm.byte_bpe import REMEMBERED, encode_words, list_array, packed, tokenizer_path
-from panelcast.llm.common import prepare, read_table, whole_text
+from panelcast.llm.byte_bpe import LONG_RUN, REMEMBERED, list_array, packed, tokenizer_path
+from panelcast.llm.common import prepare, read_table, stored, whole_text
 from panelcast.session import fresh_path
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -37,22 +37,37 @@ BLOCKS = (
 
 
 class _Words:
-    """A tokenizer that remembers words: the ids of a text are those of its words in a row."""
+    """A tokenizer that remembers words: the ids of a text are those of its words in a row.
+
+    The tokenizer never joins a space to what stands before it, so a text can be
+    cut before each single space.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their strings are ordinary text here
-        self.first = lru_cache(REMEMBERED // 8)(self._encode)
-        self.later = lru_cache(REMEMBERED)(lambda word: self._encode(" " + word))
-
-    def _encode(self, text: str) -> bytes:
-        return packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def ids(self, text: str | None) -> np.ndarray:
-        """Ids of a text and the end id."""
-        return np.frombuffer(encode_words(text or "", self.first, self.later) + END_ID.to_bytes(4, "little"), "<u4")
+        self.known: dict[str, bytes] = {}
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        return [packed(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def ids(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text and the end id, as little-endian 32-bit integers."""
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        end, out = END_ID.to_bytes(4, "little"), []
+        for text in texts:
+            if LONG_RUN.search(text):
+                out.append(self._encode([text])[0] + end)
+                continue
+            head, *rest = text.split(" ")
+            words = [head, *map(" ".__add__, rest)]
+            new = list(set(words).difference(self.known))
+            self.known.update(zip(new, self._encode(new)))
+            out.append(b"".join(map(self.known.__getitem__, words)) + end)
+        return out
 
 
 @lru_cache(2)
@@ -60,20 +75,41 @@ def _words(path: str) -> _Words:
     return _Words(path)
 
 
-def count_ids(docs: DataFrame, tokenizer_file: str, text: str = "text") -> DataFrame:
-    """How often each id occurs in all texts (``id``, ``n``); tasks count before anything is shuffled."""
+def token_ids(docs: DataFrame, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``key`` and ``planes``: the ids of each text and the end id, first the lowest byte of all, then the next.
+
+    In this order the bytes that are mostly 0 stand together, and Spark's codecs shrink them to nothing.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = _words(tokenizer_file)
+        for batch in batches:
+            ids = words.ids(batch.column(1).to_pylist())
+            planes = [np.frombuffer(i, "uint8").reshape(-1, 4).T.tobytes() for i in ids]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(planes, pa.binary())], ["key", "planes"])
+
+    return docs.select(F.col(key).cast("long").alias("key"), whole_text(text)).mapInArrow(encode, "key long, planes binary")
+
+
+def _joined(planes: pa.BinaryScalar) -> np.ndarray:
+    """The ids that ``token_ids`` took apart."""
+    return np.ascontiguousarray(np.frombuffer(planes.as_buffer(), "uint8").reshape(4, -1).T).view("<u4")[:, 0]
+
+
+def count_ids(encoded: DataFrame) -> DataFrame:
+    """How often each id occurs in the result of ``token_ids`` (``id``, ``n``); tasks count before anything is shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, total = _words(tokenizer_file), np.zeros(0, "int64")
+        total = np.zeros(0, "int64")
         for batch in batches:
-            for value in batch.column(0).to_pylist():
-                part = np.bincount(words.ids(value), minlength=len(total))
+            for planes in batch.column(0):
+                part = np.bincount(_joined(planes), minlength=len(total))
                 part[: len(total)] += total
                 total = part
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["id", "n"])
 
-    return docs.select(whole_text(text)).mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+    return encoded.select("planes").mapInArrow(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 
 
 def code_lengths(counts: np.ndarray, longest: int = LONGEST) -> np.ndarray:
@@ -149,11 +185,12 @@ class Code:
 def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, key: str = "doc_id", text: str = "text") -> None:
     """Encode every text, add the end id, and write all ids to ``folder`` in ascending order of the key.
 
-    A null or empty text has the end id alone. Rows that repeat a key stay, in
-    the order of their texts. An empty table gives files without blocks.
+    A null or empty text has the end id alone. Rows that repeat a key stay, in an
+    order that their ids decide. An empty table gives files without blocks.
     """
     spark = prepare(docs.sparkSession)
-    counted = count_ids(docs, tokenizer_file, text).toPandas()  # as long as the vocabulary at most
+    encoded = stored(token_ids(docs, tokenizer_file, key, text), "token-ids")  # texts are tokenized once
+    counted = count_ids(encoded).toPandas()  # as long as the vocabulary at most
     counts = np.zeros(int(counted["id"].max()) + 1 if len(counted) else 0, "int64")
     counts[counted["id"]] = counted["n"]
     lengths = code_lengths(counts)
@@ -162,7 +199,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, key: str = "
     ).coalesce(1).write.parquet(f"{folder}/codes")
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, code, shard = _words(tokenizer_file), Code(lengths), TaskContext.get().partitionId()
+        code, shard = Code(lengths), TaskContext.get().partitionId()
         keys, parts, start, size = [], [], 0, 0
 
         def block() -> pa.RecordBatch:
@@ -177,9 +214,9 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, key: str = "
             )
 
         for batch in batches:
-            for number, value in zip(*(column.to_pylist() for column in batch.columns)):
+            for number, planes in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys.append(number)
-                parts.append(words.ids(value))
+                parts.append(_joined(planes))
                 size += len(parts[-1])
                 if size >= BLOCK_IDS:
                     yield block()
@@ -187,8 +224,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_file: str, key: str = "
         if keys:
             yield block()
 
-    rows = docs.select(F.col(key).cast("long").alias("key"), whole_text(text).alias("whole"))
-    ordered = rows.repartitionByRange("key").sortWithinPartitions("key", "whole")
+    ordered = encoded.repartitionByRange("key").sortWithinPartitions("key", "planes")
     ordered.mapInArrow(blocks, BLOCKS).write.parquet(f"{folder}/blocks")
 
 
