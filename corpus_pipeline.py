@@ -20,8 +20,7 @@ from panelcast.llm.toxicity import grade_toxicity
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely harmless than toxic."""
-    labels = read_table(spark, sf_dir, "labels").select("doc_id", "toxic")
-    graded = grade_toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    graded = grade_toxicity(docs, read_table(spark, sf_dir, "labels"))
     return graded.where("toxicity.toxic < 0.5").select(docs.columns)
 
 

@@ -103,20 +103,25 @@ def fit(rows: list[np.ndarray], grade: np.ndarray, steps: int = 300, rate: float
     return OrdinalModel(full, values[len(kept) :])
 
 
-def train(labelled: DataFrame, text: str = "text") -> OrdinalModel | None:
-    """A model from a bounded sample of ``labelled`` (text and ``toxic``, 0 or 1); None if either label is missing."""
+def train(texts: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text") -> OrdinalModel | None:
+    """A model from a bounded sample of ``labels`` (key and ``toxic``, 0 or 1) and their texts; None if either label has none.
+
+    Labels are drawn before texts are looked up, so that no text is shuffled.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [features(t).astype("int32").tobytes() for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["toxic", "words"])
 
-    known = labelled.where("toxic in (0, 1)").select(F.col("toxic").cast("int").alias("toxic"), whole_text(text).alias("whole"))
+    known = labels.where("toxic in (0, 1)").select(F.col(key), F.col("toxic").cast("int").alias("toxic"))
     drawn = [
-        known.where(F.col("toxic") == label).orderBy(F.xxhash64("whole"), "whole").limit(size)
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64(key), key).limit(size)
         for label, size in ((1, SAMPLE), (0, 2 * SAMPLE))
     ]
-    sample = drawn[0].unionAll(drawn[1]).mapInArrow(found, "toxic int, words binary").collect()
+    drawn = F.broadcast(drawn[0].unionAll(drawn[1]))  # 3 * SAMPLE rows at most
+    labelled = texts.select(key, whole_text(text).alias("whole")).join(drawn, key).select("toxic", "whole")
+    sample = labelled.mapInArrow(found, "toxic int, words binary").collect()
     toxic = np.array([r["toxic"] == 1 for r in sample], bool)
     if toxic.all() or not toxic.any():
         return None
@@ -145,29 +150,24 @@ def severity(text: Column, model: OrdinalModel) -> Column:
     return graded(text)
 
 
-def grade_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text") -> DataFrame:
+def grade_toxicity(docs: DataFrame, labels: DataFrame, examples: DataFrame | None = None, text: str = "text") -> DataFrame:
     """``docs`` with ``toxicity``: a struct of the expected ``severity`` and the probability ``toxic``.
 
-    Null and empty texts have no words and get the grade of such texts. Without
-    labels of both kinds nothing can be learned, and both values are 0. An input
-    column ``toxicity`` is replaced.
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1) for texts of ``examples``, or
+    of ``docs`` itself. Null and empty texts have no words and get the grade of
+    such texts. Without labels of both kinds nothing can be learned, and both
+    values are 0. An input column ``toxicity`` is replaced.
     """
-    model = train(labelled)
+    model = train(docs if examples is None else examples, labels, text=text)
     if model is None:
         return docs.withColumn("toxicity", F.struct(F.lit(0.0).alias("severity"), F.lit(0.0).alias("toxic")))
     return docs.withColumn("toxicity", severity(whole_text(text), model))
 
 
-def labelled_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts of the folder's documents with their ``toxic`` label."""
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    return read_table(spark, folder, "documents").select("doc_id", "text").join(labels, "doc_id")
-
-
 def toxicity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity (0 to 3), probability of being toxic and verdict for every document."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    graded = grade_toxicity(docs, labelled_documents(spark, folder))
+    graded = grade_toxicity(docs, read_table(spark, folder, "labels"))
     return graded.select(
         "doc_id", "toxicity.severity", F.col("toxicity.toxic").alias("probability"),
         (F.col("toxicity.toxic") >= 0.5).alias("is_toxic"),
