@@ -1,7 +1,7 @@
 """Link texts whose sets of word n-grams are alike, and group what is linked.
 
-Sets are compared only inside tiles: bands of similar size, cut into slices of the
-n-gram hashes. Two sets that are alike enough differ in fewer places than there
+Of equal sets, only the first takes part. Sets are compared only inside tiles: bands
+of similar size, cut into slices of the n-gram hashes. Two sets that are alike enough differ in fewer places than there
 are slices, so they agree on a whole slice; sets that merely share a passage rarely
 do. Within a tile, counts of bits in hashed bitmaps bound the overlap of two sets
 from above, and the pairs that are left are settled by intersecting the sorted
@@ -14,6 +14,7 @@ first one. Only tiles that still hold several groups are compared further.
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from functools import lru_cache
 
 import numpy as np
@@ -27,7 +28,6 @@ from panelcast.llm.components import connected_components
 from panelcast.llm.repeated_passages import hash_windows
 from panelcast.llm.shared_hashes import PACKED, among, answer, in_chunks, pack, unpack
 
-BAND = 2  # largest size in a band over the smallest
 BLOCK = 512  # texts of a tile that are compared at a time
 _MIX = np.uint64(0xD6E8FEB86659FD93)
 
@@ -39,25 +39,39 @@ def shingles(text: str, size: int) -> np.ndarray:
     return np.unique(hash_windows(hashed, min(size, len(words)))) if words else hashed
 
 
+def whole_set(found: np.ndarray) -> int:
+    """The tile where equal sets meet."""
+    return xxhash.xxh3_64_intdigest(found.tobytes())
+
+
 def _mix(values: np.ndarray) -> np.ndarray:
     values = (values ^ values >> np.uint64(32)) * _MIX
     return values ^ values >> np.uint64(32)
 
 
+@lru_cache(None)
+def _bands(percent: int) -> list[int]:
+    """The smallest size of each band. Sets that are alike are in the same band or in neighbouring ones."""
+    lows = [1]
+    while lows[-1] < 1 << 40 and percent < 100:
+        lows.append(lows[-1] * 100 // percent + 1)
+    return lows
+
+
 @lru_cache(None)
 def _band(number: int, percent: int) -> tuple[int, int, int]:
     """Smallest size of a band, its slices, and how many of them may be empty without further tiles."""
-    low = BAND**number
-    apart = 2 * (BAND * low - 1) * (100 - percent) // (100 + percent)  # most places in which two alike sets differ
-    spare = math.ceil(2 * (apart + 1) * math.exp(-low / (apart + 1))) if apart else 0
+    low = _bands(percent)[number]
+    apart = 2 * (low * 100 // percent) * (100 - percent) // (100 + percent)  # most places in which two alike sets differ
+    spare = math.ceil(2 * (apart + 1) * math.exp(-low * percent / 100 / (apart + 1))) if apart else 0
     return low, apart + 1 + spare, spare
 
 
 def tiles(found: np.ndarray, percent: int) -> np.ndarray:
     """The tiles of a set. Any two different sets that are at least ``percent`` alike share one."""
     size, out = len(found), []
-    own = size.bit_length() - 1
-    for number in (own, own + 1) if size else ():
+    own = bisect_right(_bands(percent), size) - 1
+    for number in (own, own + 1) if size and percent < 100 else ():
         low, slices, spare = _band(number, percent)
         if slices == 1 or size * 100 < percent * low:
             continue
@@ -68,8 +82,7 @@ def tiles(found: np.ndarray, percent: int) -> np.ndarray:
         if slices - len(starts) > spare:  # two such sets might agree on empty slices alone, but share a first n-gram
             first = found[: size - -(-size * percent // 100) + 1]
             out.append(_mix(first ^ _mix(np.array([name + np.uint64(1 << 39)]))))
-    # Equal sets without slices meet by their hash.
-    out.append(np.array([xxhash.xxh3_64_intdigest(found.tobytes())] if size else [], "uint64"))
+    out.append(np.array([whole_set(found)] if size else [], "uint64"))
     return np.unique(np.concatenate(out))
 
 
@@ -93,7 +106,11 @@ def alike(common, left: int, right: int, percent: int):
 
 
 def _signatures(table: pa.Table, known: pa.Table, size: int, percent: int) -> pa.Table:
-    """For every text of a chunk: its set's size, and if it shares tiles, these, their first texts, bits and set."""
+    """For every text of a chunk: its set's size, the first text with an equal set, and what comparisons need.
+
+    That is the tiles it shares, their first texts, its bits and its set. Only
+    the first of equal texts that share a tile has these.
+    """
     hashes, keys = unpack(known)
     order = np.argsort(hashes)
     hashes, least = hashes[order], keys[order, 0]
@@ -102,12 +119,15 @@ def _signatures(table: pa.Table, known: pa.Table, size: int, percent: int) -> pa
         found = shingles(text.as_py(), size)
         own = tiles(found, percent)
         own = own[among(own, hashes)]
+        equal = least[np.searchsorted(hashes, own[own == np.uint64(whole_set(found))])]
+        same = int(equal[0]) if len(equal) else key
+        own = own[: len(own) if same == key else 0]
         heads = np.unique(least[np.searchsorted(hashes, own)])
         some = len(own) > 0
-        rows.append((key, len(found), own.view("int64").tolist(), heads.tolist(), *((bitmap(found), found.tobytes()) if some else (None, None))))
-    columns = list(zip(*rows)) or [()] * 6
-    kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
-    return pa.table({n: pa.array(c, k) for n, c, k in zip(("doc", "n", "tiles", "heads", "bits", "members"), columns, kinds)})
+        rows.append((key, len(found), same, own.view("int64").tolist(), heads.tolist(), *((bitmap(found), found.tobytes()) if some else (None, None))))
+    columns = list(zip(*rows)) or [()] * 7
+    kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
+    return pa.table({n: pa.array(c, k) for n, c, k in zip(("doc", "n", "same", "tiles", "heads", "bits", "members"), columns, kinds)})
 
 
 def _may_link(pairs: DataFrame, percent: int) -> Column:
@@ -159,8 +179,11 @@ def _open_pairs(found: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
         "doc", F.coalesce("component", "doc").alias("component"), F.explode("tiles").alias("tile")
     )
     several = held.groupBy("tile").agg(
-        F.count("*").alias("size"), F.min("component").alias("first"), F.max("component").alias("last")
+        F.count("*").alias("size"), F.min("component").alias("first"), F.max("component").alias("last"),
+        F.bit_xor(F.xxhash64("doc")).alias("texts"),
     ).where("size > 2 and first < last")
+    # A shared passage fills many tiles with the same texts: one of them will do.
+    several = several.groupBy("size", "first", "last", "texts").agg(F.min("tile").alias("tile")).select("tile", "size")
     blocks = F.ceil(F.col("size") / BLOCK)
     block = F.pmod(F.xxhash64("doc"), blocks)
     cells = held.join(several, "tile").select(
@@ -215,11 +238,12 @@ def link_alike(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
 
     texts = rows.groupBy("chunk")
     answers = texts.applyInArrow(ask, PACKED).groupBy("bucket").applyInArrow(answer, PACKED)
-    schema = "doc long, n long, tiles array<long>, heads array<long>, bits binary, members binary"
+    schema = "doc long, n long, same long, tiles array<long>, heads array<long>, bits binary, members binary"
     signed = stored(texts.cogroup(answers.groupBy("chunk")).applyInArrow(sign, schema), "signatures")
     found = signed.where("bits is not null")
     first = found.select(F.explode("heads").alias("a"), F.col("doc").alias("b")).where("a != b")
-    links = stored(_verified(first, found, percent), "links")
+    copies = signed.where("doc != same").select(F.col("same").alias("a"), F.col("doc").alias("b"))
+    links = stored(_verified(first, found, percent).unionAll(copies), "links")
     more = _verified(_open_pairs(found, connected_components(links), percent), found, percent)
     groups = connected_components(links.unionAll(more))
     return signed.select("doc", "n").join(groups, "doc", "left").select(
