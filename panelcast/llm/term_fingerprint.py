@@ -54,8 +54,9 @@ def _hash_lexicons() -> list[Column]:
 def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """``keys`` and ``fingerprint``, one row per combination of keys, which must tell the rows apart.
 
-    Equal texts have equal fingerprints. A text without lexicon terms, also a
-    null or empty one, is fingerprinted by a hash of its whole text.
+    Equal texts have equal fingerprints. A text without terms in any of the
+    random lexicons, also a null or empty one, is fingerprinted by a hash of its
+    whole text.
     """
     whole = texts.select(*keys, whole_text(text).alias("whole"))
     # What is computed from whole texts comes before the rows multiply.
@@ -63,13 +64,11 @@ def fingerprint(texts: DataFrame, lexicon: DataFrame, keys: list[str], text: str
     rows = rows.select(*keys, "digest", F.explode_outer("words").alias("t")).select(*keys, "digest", F.xxhash64("t").alias("term"))
     drawn = lexicon.select("term", *[F.xxhash64(F.lit(d), "term").alias(f"draw_{d}") for d in range(DRAWS)])
     held = rows.join(F.broadcast(drawn), "term", "left")  # bounded, see LEAST_SHARE
-    found = held.groupBy(*keys, "digest").agg(F.count("draw_0").alias("found"), *_hash_lexicons())
-    parts = [
-        F.coalesce(F.lpad(F.lower(F.hex(F.col(f"lexicon_{d}_{v}").bitwiseAND(0xFFFFFFFF))), 8, "0"), F.lit("-" * 8))
-        for d in range(DRAWS)
-        for v in LEVELS
-    ]
-    return found.select(*keys, F.when(F.col("found") > 0, F.concat(*parts)).otherwise(F.col("digest")).alias("fingerprint"))
+    found = held.groupBy(*keys, "digest").agg(*_hash_lexicons())
+    hashes = [F.col(f"lexicon_{d}_{v}") for d in range(DRAWS) for v in LEVELS]
+    parts = [F.coalesce(F.lpad(F.lower(F.hex(h.bitwiseAND(0xFFFFFFFF))), 8, "0"), F.lit("-" * 8)) for h in hashes]
+    met = F.coalesce(*hashes).isNotNull()
+    return found.select(*keys, F.when(met, F.concat(*parts)).otherwise(F.col("digest")).alias("fingerprint"))
 
 
 def likeness(left: Column, right: Column) -> Column:
