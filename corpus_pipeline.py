@@ -33,9 +33,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return named.select(docs.columns).unionAll(docs.where("doc_id is null"))
 
 
-def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = find_items(docs, read_table(spark, sf_dir, "benchmark"))
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str, least: int = 1) -> DataFrame:
+    """Documents that hold no benchmark item; those under ``least`` characters reject only a text that is nothing else."""
+    found = find_items(docs, read_table(spark, sf_dir, "benchmark"), least=least)
     return found.where(F.size("benchmark_items") == 0).select(docs.columns)
 
 

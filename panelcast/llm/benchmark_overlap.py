@@ -4,7 +4,7 @@ An item may differ from its occurrence by ``ERRORS`` of its length. It is split
 into one piece more than it may have errors, so at least one piece must occur
 unchanged. One automaton finds all pieces in a text; around each hit, Myers'
 bit-parallel algorithm computes the edit distance of the whole item. Case and
-white space don't count.
+white space don't count. Short items must occur unchanged, as whole words.
 
 Items reach the tasks in blocks of bounded size; each further block is one more
 pass over the texts.
@@ -12,6 +12,7 @@ pass over the texts.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from functools import lru_cache
 
@@ -23,11 +24,14 @@ from pyspark.sql import functions as F
 from panelcast.llm.common import read_table, whole_text
 
 ERRORS = 0.05  # edits allowed, as a share of an item's characters
-LEAST = 40  # characters; a shorter item also occurs by chance, and only a text equal to it counts
+LEAST = 40  # characters; a shorter item with errors would also be found by chance, so it may have none
 BLOCK_CHARS = 4_000_000  # characters of the items that one pass looks for, about
 
 HITS = "array<struct<item_id:bigint,errors:int>>"
 
+# A character of a word in a script that puts spaces between words: not Thai, Lao, Burmese, Khmer, kana or Han.
+_SPACED = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 
 def plain(text: str) -> str:
     """Lower case, with every run of white space as one space."""
@@ -57,20 +61,26 @@ def least_distance(item: str, text: str) -> int:
     return best
 
 
+def stands_alone(said: str, start: int, end: int) -> bool:
+    """Whether neither end of a part of the text is inside a word."""
+    inside = lambda at: 0 < at < len(said) and _SPACED.match(said, at - 1) and _SPACED.match(said, at)
+    return not inside(start) and not inside(end)
+
+
 class Finder:
-    """Looks for a block of items, given as (id, text)."""
+    """Looks for a block of items, given as (id, text). Those under ``least`` characters count only as a whole text."""
 
-    def __init__(self, items: tuple[tuple[int, str], ...]):
+    def __init__(self, items: tuple[tuple[int, str], ...], least: int = 1):
         ids = defaultdict(list)
         for number, text in items:
             if said := plain(text or ""):
                 ids[said].append(number)
         self.items = list(ids.items())
-        self.short = {said: numbers for said, numbers in self.items if len(said) < LEAST}
+        self.alone = {said: numbers for said, numbers in self.items if len(said) < least}
         pieces = defaultdict(list)
         for k, (said, _) in enumerate(self.items):
-            if said not in self.short:
-                count = int(len(said) * ERRORS) + 1
+            if said not in self.alone:
+                count = int(len(said) * ERRORS) + 1 if len(said) >= LEAST else 1
                 cuts = [i * len(said) // count for i in range(count + 1)]
                 for a, b in zip(cuts, cuts[1:]):
                     pieces[said[a:b]].append((k, a))
@@ -84,7 +94,7 @@ class Finder:
     def find(self, text: str) -> list[tuple[int, int]]:
         """(item id, errors) of the items that occur in a text."""
         said = plain(text)
-        found = [(number, 0) for number in self.short.get(said, ())]
+        found = [(number, 0) for number in self.alone.get(said, ())]
         if self.empty:
             return found
         starts = defaultdict(list)
@@ -93,6 +103,10 @@ class Finder:
                 starts[k].append(end + 1 - length - offset)
         for k, begins in starts.items():
             item, numbers = self.items[k]
+            if len(item) < LEAST:
+                if any(stands_alone(said, begin, begin + len(item)) for begin in begins):
+                    found += [(number, 0) for number in numbers]
+                continue
             allowed = int(len(item) * ERRORS)
             errors = 0 if item in said else self._around(item, said, sorted(begins), allowed)
             if errors <= allowed:
@@ -113,14 +127,14 @@ class Finder:
 
 
 @lru_cache(4)
-def _finder(items: tuple[tuple[int, str], ...]) -> Finder:
-    return Finder(items)
+def _finder(items: tuple[tuple[int, str], ...], least: int) -> Finder:
+    return Finder(items, least)
 
 
-def _look_for(text: Column, items: tuple[tuple[int, str], ...]) -> Column:
+def _look_for(text: Column, items: tuple[tuple[int, str], ...], least: int) -> Column:
     @F.arrow_udf(HITS)
     def hits(texts: pa.Array) -> pa.Array:
-        finder = _finder(items)
+        finder = _finder(items, least)
         kind = pa.list_(pa.struct([("item_id", pa.int64()), ("errors", pa.int32())]))
         found = (finder.find(t or "") for t in texts.to_pylist())
         return pa.array([[{"item_id": n, "errors": e} for n, e in row] for row in found], kind)
@@ -128,11 +142,13 @@ def _look_for(text: Column, items: tuple[tuple[int, str], ...]) -> Column:
     return hits(text)
 
 
-def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> DataFrame:
+def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text", least: int = 1) -> DataFrame:
     """``docs`` with ``benchmark_items``: the items (``item_id``, ``errors``) in each text.
 
     Items without text are nowhere, and null or empty texts hold none. Items
-    with equal texts are all listed. An input column of the new name is replaced.
+    with equal texts are all listed. Items under ``least`` characters count only
+    if they are a whole text; by default all are looked for inside texts, where a
+    very short one may stand by chance. An input column of the new name is replaced.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), whole_text().alias("said"))
     size = items.agg(F.sum(F.char_length("said"))).first()[0] or 0
@@ -140,7 +156,7 @@ def find_items(docs: DataFrame, benchmark: DataFrame, text: str = "text") -> Dat
     found = F.array().cast(HITS)
     for block in range(blocks):  # one block at a time passes the driver
         part = items.where(F.pmod(F.xxhash64("item_id", "said"), F.lit(blocks)) == block).collect()
-        found = F.concat(found, _look_for(whole_text(text), tuple((r["item_id"], r["said"]) for r in part)))
+        found = F.concat(found, _look_for(whole_text(text), tuple((r["item_id"], r["said"]) for r in part), least))
     return docs.withColumn("benchmark_items", found)
 
 
