@@ -25,12 +25,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of near copies, once; documents without an id or without words stay."""
+    """The document with the least id of each group of near copies; documents without words stay.
+
+    Every row is a document of its own, also if its id is null or stands on several rows.
+    """
     prepare(spark)
-    groups = link_alike(docs.select("doc_id", "text"))
-    later = groups.where("doc_id != component_id").select("doc_id").distinct()
-    named = docs.where("doc_id is not null").dropDuplicates(["doc_id"]).join(later, "doc_id", "left_anti")
-    return named.select(docs.columns).unionAll(docs.where("doc_id is null"))
+    # Written, as the numbers would change if the rows were computed again.
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
+    groups = link_alike(rows.select("row", F.col("doc.text").alias("text")), key="row")
+    named = groups.join(rows.select("row", F.col("doc.doc_id").alias("doc_id")), "row")
+    first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row"))
+    several = named.groupBy("component_id").agg(first["row"].alias("first"), F.count("*").alias("size")).where("size > 1")
+    later = named.join(several, "component_id").where("row != first").select("row")
+    return rows.join(later, "row", "left_anti").select("doc.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str, least: int = 1) -> DataFrame:
