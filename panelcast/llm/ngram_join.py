@@ -130,6 +130,14 @@ def _signatures(table: pa.Table, known: pa.Table, size: int, percent: int) -> pa
     return pa.table({n: pa.array(c, k) for n, c, k in zip(("doc", "n", "same", "tiles", "heads", "bits", "members"), columns, kinds)})
 
 
+def _set_size(text: Column, size: int) -> Column:
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        return pa.array([len(shingles(t, size)) for t in texts.to_pylist()], pa.int64())
+
+    return count(text)
+
+
 def _may_link(pairs: DataFrame, percent: int) -> Column:
     """Whether the bitmaps of ``a`` and ``b`` leave room for enough overlap."""
 
@@ -221,7 +229,7 @@ def link_alike(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
     Two texts are linked if their sets of ``size``-word runs overlap by at least
     ``percent`` of their union. Null and empty texts have no runs and no links.
     Keys are integers; rows that repeat a key are one document and share its
-    component. Rows without a key are left out.
+    component. Rows without a key have no links and no component.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).cast("long").alias("key"), whole_text(text).alias("whole"))
     rows, chunks = in_chunks(rows)
@@ -246,9 +254,11 @@ def link_alike(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
     links = stored(_verified(first, found, percent).unionAll(copies), "links")
     more = _verified(_open_pairs(found, connected_components(links), percent), found, percent)
     groups = connected_components(links.unionAll(more))
-    return signed.select("doc", "n").join(groups, "doc", "left").select(
+    keyed = signed.select("doc", "n").join(groups, "doc", "left").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")
     )
+    none = F.lit(None).cast("long")
+    return keyed.unionAll(docs.where(F.col(key).isNull()).select(none, _set_size(whole_text(text), size), none))
 
 
 def alike_report(spark: SparkSession, folder: str) -> DataFrame:

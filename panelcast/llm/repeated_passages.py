@@ -78,7 +78,8 @@ def remove_repeats(docs: DataFrame, words: int = WORDS, key: str = "doc_id", tex
     Windows are judged on the input, not on what is left of it. Null and empty
     texts have no words; texts of fewer words than a window stay whole. Keys are
     integers; rows that repeat a key count as one document's and stay apart.
-    Rows without a key are left out, as no document comes before them.
+    Rows without a key have no place in the order: they stay whole, and no other
+    text loses passages because of them.
     """
     half = words // 2 + 1
     span = words - half + 1  # short windows in a long one
@@ -125,7 +126,11 @@ def remove_repeats(docs: DataFrame, words: int = WORDS, key: str = "doc_id", tex
     answered = texts.applyInArrow(ask_short, PACKED).groupBy("bucket").applyInArrow(answer, PACKED)
     answered = texts.cogroup(answered.groupBy("chunk")).applyInArrow(ask_long, PACKED).groupBy("bucket").applyInArrow(answer, PACKED)
     result = texts.cogroup(answered.groupBy("chunk")).applyInArrow(cut, "key long, n_words long, n_removed long, kept string")
-    return result.withColumnRenamed("key", key)
+    said = F.filter(F.split(whole_text(text), r"\s+", -1), lambda w: w != "")
+    keyless = docs.where(F.col(key).isNull()).select(said.alias("said")).select(
+        F.lit(None).cast("long"), F.size("said").cast("long"), F.lit(0).cast("long"), F.array_join("said", " ")
+    )
+    return result.unionAll(keyless).withColumnRenamed("key", key)
 
 
 def repeats_report(spark: SparkSession, folder: str) -> DataFrame:
