@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.common import read_table, whole_text
 
-SAMPLE = 2000  # labelled texts of each label that the dictionaries are built from, and as many for the curve
+SAMPLE = 2000  # different labelled texts of each label that the dictionaries are built from, and as many for the curve
 SLICE, SLICES = 2048, 8  # bytes and number of the pieces that one text gives to a dictionary at most
 DICTIONARY = 1 << 16
 LEVEL = 3
@@ -37,6 +37,12 @@ def _slices(text: str, seed: int) -> list[bytes]:
     return [raw[a : a + SLICE] for a in starts]
 
 
+def _different(texts: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` different texts by ``draw``, the hash of the text. Only hashes of the others are shuffled."""
+    drawn = texts.select("draw").distinct().orderBy("draw").limit(count)
+    return texts.join(F.broadcast(drawn), "draw", "left_semi").dropDuplicates(["draw"]).orderBy("draw").limit(count)
+
+
 def build_dictionary(texts: DataFrame) -> bytes:
     """A dictionary of ``DICTIONARY`` bytes at most from pieces of up to ``SAMPLE`` texts (column ``whole``)."""
 
@@ -109,8 +115,8 @@ def quality_score(docs: DataFrame, labelled: DataFrame, text: str = "text") -> D
     dictionaries, curve = [], []
     for label in (1, 0):
         own = shuffled.where(F.col("quality") == label)
-        dictionaries.append(build_dictionary(own.where(half == 0).orderBy("draw").limit(SAMPLE)))
-        curve.append(own.where(half == 1).orderBy("draw").limit(SAMPLE))
+        dictionaries.append(build_dictionary(_different(own.where(half == 0), SAMPLE)))
+        curve.append(_different(own.where(half == 1), SAMPLE))
     sizes = (curve[0].unionAll(curve[1])).select("quality", compressed_sizes(F.col("whole"), *dictionaries).alias("size"))
     seen = sizes.select("quality", "size.*").toPandas()
     if seen["quality"].nunique() < 2:
@@ -127,9 +133,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     labels = read_table(spark, folder, "labels").select("doc_id", "quality")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
-    # Labels are drawn before texts are joined: 6 * SAMPLE rows at most, so no text is shuffled.
-    known = labels.where(~held_out)
-    good, bad = (known.where(F.col("quality") == q).orderBy(F.xxhash64("doc_id")).limit(3 * SAMPLE) for q in (1, 0))
+    # Labels of different texts are drawn by hashes before texts are joined: 6 * SAMPLE rows at most.
+    hashed = docs.select("doc_id", F.xxhash64(whole_text()).alias("draw"))
+    known = labels.where(~held_out).join(hashed, "doc_id").groupBy("quality", "draw").agg(F.min("doc_id").alias("doc_id"))
+    good, bad = (known.where(F.col("quality") == q).orderBy("draw").limit(3 * SAMPLE).drop("draw") for q in (1, 0))
     scored = quality_score(docs, docs.join(F.broadcast(good.unionAll(bad)), "doc_id"))
     return scored.select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
