@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import add_months, month_start
 from panelcast.operators.common import keyed_window
-from panelcast.operators.resample import first_value, median_pass_one, median_pass_two
+from panelcast.operators.resample import reduce_values
 from panelcast.session import cut_lineage
 from panelcast.sources.market import distinct_market_days
 from panelcast.sources.observations import current_observations, normalize_code
@@ -100,24 +100,10 @@ def monthly_values(
     """Every catalog series reduced to calendar months with its own reducer.
 
     One row per ``(area_id, value_name, period)`` that has at least one row;
-    area_id is null for national and market series. One aggregate computes
-    every group's earliest value together with the first pass of the exact
-    median; only median groups take the second pass, which reads the same
-    row subtree, so the deduplicated observations are shuffled once.
+    area_id is null for national and market series.
     """
     rows = source_rows(obs, market, meta, current).withColumn("period", month_start("obs_ts"))
-    # One row per series-month, read by both the bracket join and the final join.
-    stats = cut_lineage(
-        rows.groupBy(*MONTHLY_KEY).agg(
-            F.max("reducer").alias("reducer"),
-            first_value("value", "obs_ts", skip_nulls).alias("__first"),
-            *median_pass_one("value"),
-        )
-    )
-    median_rows = rows.where(F.col("reducer") == "median")
-    medians = median_pass_two(median_rows, stats, MONTHLY_KEY, "value", skip_nulls, F.col("reducer") == "median")
-    value = F.when(F.col("reducer") == "first", F.col("__first")).otherwise(F.col("median"))
-    return medians.select(*MONTHLY_KEY, value.alias("value"))
+    return reduce_values(rows, MONTHLY_KEY, skip_nulls).select(*MONTHLY_KEY, "value")
 
 
 def _pivot(values: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:

@@ -8,117 +8,138 @@ turns that off.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import month_start
-from panelcast.operators.common import all_present, null_safe_join, strict
-from panelcast.session import cut_lineage
+from panelcast.operators.common import all_present, keyed_window, null_safe_join, strict
+from panelcast.session import written
 
 Reducer = Callable[[Column], Column]
 
-# Sketch accuracy for the first pass of the exact median. Rank error of the
-# sketch is at most n / accuracy, so the bracket kept for the second pass holds
-# about 8 n / accuracy values of a group of n.
+# Different values of a group up to which one sorted window finds its middle,
+# and the pieces that the range of a larger group is cut into.
+LARGE_GROUP = 100_000
+PIECES = 1_000
+
+# Rank error of the approximate median is at most n / accuracy.
 MEDIAN_SKETCH_ACCURACY = 10_000
 
 
-def median_pass_one(value: str, accuracy: int = MEDIAN_SKETCH_ACCURACY) -> list[Column]:
-    """First-pass aggregates of the exact median: counts and a sketch bracket."""
-    delta = 3.0 / accuracy
-    return [
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(value).alias("n_values"),
-        F.percentile_approx(value, [0.5 - delta, 0.5 + delta], accuracy).alias("__br"),
-    ]
+def count_values(df: DataFrame, keys: Sequence[str], value: str, ts: str | None = None) -> DataFrame:
+    """Each group's different values with ``times``, how often they occur, and ``first_ts``, when first.
 
+    Reducers read this written table instead of the rows, so the rows are read
+    once. A hot group spreads over its values before they meet.
+    """
+    first = [F.min(ts).alias("first_ts")] if ts else []
+    return written(df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("times"), *first), "counted-values")
 
-def median_pass_two(
-    rows: DataFrame,
-    stats: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    skip_nulls: bool = False,
-    groups: Column | None = None,
+
+def _middle(rows: DataFrame, keys: Sequence[str], value: str, n: Column, below: Column) -> DataFrame:
+    """Mean of the values at the two middle ranks of ``n`` values, of which ``below`` come before these rows."""
+    running = keyed_window(keys, value).rowsBetween(Window.unboundedPreceding, 0)
+    placed = rows.withColumn("__n", n).withColumn("__seen", below + F.sum("times").over(running))
+    before = F.col("__seen") - F.col("times")
+    at = [F.max(F.when((before < rank) & (rank <= F.col("__seen")), F.col(value))) for rank in _middle_ranks(F.col("__n"))]
+    return placed.groupBy(*keys).agg(((at[0] + at[1]) / 2.0).alias("median"))
+
+
+def _middle_ranks(n: Column) -> tuple[Column, Column]:
+    return F.floor((n + 1) / 2), F.floor(n / 2) + 1
+
+
+def _large_medians(counts: DataFrame, groups: DataFrame, keys: Sequence[str], value: str, limit: int) -> DataFrame:
+    """Medians of groups with very many different values.
+
+    A group's range is cut into pieces. Their cumulative counts tell which piece
+    holds the middle; only that piece's values are looked at further, and cut
+    again while they are many.
+    """
+    keys, v = list(keys), F.col(value)
+    wide = groups.select(*keys, F.col("n_values").alias("n"), F.lit(0).cast("long").alias("below"), "low", "high")
+    found = []
+    while True:
+        rows = null_safe_join(counts, wide, keys).where((v >= F.col("low")) & (v <= F.col("high")))
+        # Pieces are equally wide, or grow with the values where these span several orders of magnitude.
+        steep = (F.col("low") > 0) & (F.col("high") / PIECES > F.col("low"))
+        at, low, high = (F.when(steep, F.ln(c)).otherwise(c / 2) for c in (v, F.col("low"), F.col("high")))
+        piece = F.when(high > low, F.floor((at - low) / (high - low) * PIECES)).otherwise(F.lit(0))
+        pieces = rows.groupBy(*keys, "n", "below", piece.alias("piece")).agg(
+            F.sum("times").alias("times"), F.count(F.lit(1)).alias("different"), F.min(v).alias("low"), F.max(v).alias("high")
+        )
+        running = keyed_window(keys, "piece").rowsBetween(Window.unboundedPreceding, 0)
+        placed = pieces.withColumn("seen", F.col("below") + F.sum("times").over(running))
+        placed = placed.withColumn("below", F.col("seen") - F.col("times"))
+        lower, upper = _middle_ranks(F.col("n"))
+        has_lower = (F.col("below") < lower) & (lower <= F.col("seen"))
+        has_upper = (F.col("below") < upper) & (upper <= F.col("seen"))
+        held = written(placed.withColumn("both", has_lower & has_upper).where(has_lower | has_upper).select(
+            *keys, "n", "below", "different", "low", "high", "both", has_lower.alias("lower")), "middle-pieces")
+        # The middle ranks may fall on the end of one piece and the start of the next.
+        apart = held.where(~F.col("both")).groupBy(*keys).agg(
+            (F.max(F.when(F.col("lower"), F.col("high"))) / 2 + F.max(F.when(~F.col("lower"), F.col("low"))) / 2).alias("median")
+        )
+        narrow = held.where("both").where(F.col("different") <= limit).select(*keys, "n", "below", "low", "high")
+        inside = null_safe_join(counts, narrow, keys).where((v >= F.col("low")) & (v <= F.col("high")))
+        found += [apart, _middle(inside, keys, value, F.col("n"), F.col("below"))]
+        wide = held.where("both").where(F.col("different") > limit).select(*keys, "n", "below", "low", "high")
+        if wide.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+
+
+def median_of_counts(
+    counts: DataFrame, keys: Sequence[str], value: str, skip_nulls: bool = False, limit: int = LARGE_GROUP
 ) -> DataFrame:
-    """Second pass: read each group's bracketed slice and pick the middle values.
+    """Exact median per group of a table made by :func:`count_values`.
 
-    ``stats`` holds the first-pass aggregates per group (and any other
-    columns, which are kept). ``groups`` restricts the pass to the groups
-    that need a median (others get a null one). Adds ``median``.
+    Returns ``keys, median, n_rows, n_values``. Unless ``skip_nulls``, a group
+    with a null value gets a null median. The middle is found by cumulative
+    counts over the sorted values; no group is gathered in an array, and groups
+    with more than ``limit`` different values are narrowed down first.
     """
-    keys = list(keys)
-    wanted = F.col("n_values") > 0 if groups is None else (F.col("n_values") > 0) & groups
-    brackets = stats.where(wanted).select(
-        *keys, F.col("__br")[0].alias("__lo"), F.col("__br")[1].alias("__hi")
+    keys, v = list(keys), F.col(value)
+    groups = counts.groupBy(*keys).agg(
+        F.sum("times").alias("n_rows"),
+        F.coalesce(F.sum(F.when(v.isNotNull(), F.col("times"))), F.lit(0)).alias("n_values"),
+        F.count(v).alias("different"), F.min(v).alias("low"), F.max(v).alias("high"),
     )
-    v = F.col(value)
-    # Equal values become one counted row first: ties take no room, and a hot
-    # group spreads over its values before its rows meet.
-    counted = rows.where(v.isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__times"))
-    slices = (
-        null_safe_join(counted, brackets, keys)
-        .groupBy(*keys)
-        .agg(
-            F.sum(F.when(v < F.col("__lo"), F.col("__times")).otherwise(0)).alias("__below"),
-            F.collect_list(
-                F.when((v >= F.col("__lo")) & (v <= F.col("__hi")), F.struct(v.alias("v"), F.col("__times").alias("times")))
-            ).alias("__slice"),
+    groups = written(groups, "value-groups")
+    valued = counts.where(v.isNotNull())
+    large = groups.where(F.col("different") > limit)
+    if large.isEmpty():
+        medians = _middle(valued, keys, value, F.sum("times").over(Window.partitionBy(*keys)), F.lit(0))
+    else:
+        small = null_safe_join(valued, groups.where(F.col("different") <= limit).select(*keys, "n_values"), keys)
+        medians = _middle(small, keys, value, F.col("n_values"), F.lit(0)).unionByName(
+            _large_medians(valued, large, keys, value, limit)
         )
-    )
-    joined = null_safe_join(stats.drop("__br"), slices, keys, "left")
-    n = F.col("n_values")
-    k1, k2 = F.floor((n + 1) / 2), F.floor(n / 2) + 1  # ranks of the two middle values
-    found = F.struct(F.col("__below").alias("seen"), F.lit(None).cast("double").alias("a"), F.lit(None).cast("double").alias("b"))
-
-    def count_up(state: Column, item: Column) -> Column:
-        seen = state["seen"] + item["times"]
-        at = lambda name, rank: F.when(
-            state[name].isNull() & (state["seen"] < rank) & (seen >= rank), item["v"].cast("double")
-        ).otherwise(state[name]).alias(name)
-        return F.struct(seen.alias("seen"), at("a", k1), at("b", k2))
-
-    mid = F.aggregate(F.array_sort("__slice"), found, count_up, lambda s: (s["a"] + s["b"]) / 2.0)
-    checked = F.coalesce(
-        mid, F.raise_error(F.lit("exact median: quantile bracket missed the middle ranks")).cast("double")
-    )
-    med = F.when((n > 0) & F.col("__slice").isNotNull(), checked)
-    if not skip_nulls:
-        med = F.when(F.col("n_values") == F.col("n_rows"), med)
-    return joined.withColumn("median", med).drop("__below", "__slice")
+    kept = F.lit(True) if skip_nulls else F.col("n_values") == F.col("n_rows")
+    joined = null_safe_join(groups.select(*keys, "n_rows", "n_values"), medians, keys, "left")
+    return joined.select(*keys, F.when(kept, F.col("median")).alias("median"), "n_rows", "n_values")
 
 
 def exact_median(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    skip_nulls: bool = False,
-    accuracy: int = MEDIAN_SKETCH_ACCURACY,
+    df: DataFrame, keys: Sequence[str], value: str, skip_nulls: bool = False, limit: int = LARGE_GROUP
 ) -> DataFrame:
-    """Exact median per group (mean of the two middle values for even counts).
-
-    Spark's ``median`` buffers every value of a group in one task. A hot group
-    (an hour-by-hour quote series of one hub) would then sit in one task's
-    memory. Instead this is a two-pass selection that only ever buffers a thin
-    slice of any group:
+    """Exact median per group (mean of the two middle values for even counts); see :func:`median_of_counts`."""
+    return median_of_counts(count_values(df, keys, value), keys, value, skip_nulls, limit)
 
-    1. One aggregate gives each group's row counts and a mergeable quantile
-       sketch bracket ``[lo, hi]`` around the middle ranks.
-    2. Distinct values with their counts are joined to the bracket; those
-       below ``lo`` are only counted and those inside are collected. The middle
-       values are read off the sorted slice at their exact ranks.
 
-    The sketch's rank guarantee makes the bracket always contain the middle
-    ranks; if it ever did not, the job fails instead of returning a wrong value.
+def reduce_values(rows: DataFrame, keys: Sequence[str], skip_nulls: bool = False) -> DataFrame:
+    """Each group's value by its own ``reducer``, 'first' (earliest ``obs_ts``) or 'median', with its row count.
 
-    Returns ``keys, median, n_rows, n_values``. Unless ``skip_nulls``, a group
-    with a null value gets a null median.
+    ``rows`` has ``keys``, ``reducer`` (the same within a group), ``obs_ts`` and
+    ``value``. Returns ``keys, value, n_obs``.
     """
-    keys = list(keys)
-    # One row per group, read by both the bracket join and the final join.
-    stats = cut_lineage(df.groupBy(*keys).agg(*median_pass_one(value, accuracy)))
-    return median_pass_two(df, stats, keys, value, skip_nulls).select(*keys, "median", "n_rows", "n_values")
+    counts = count_values(rows, [*keys, "reducer"], "value", "obs_ts")
+    firsts = counts.where(F.col("reducer") == "first").groupBy(*keys).agg(
+        first_value("value", "first_ts", skip_nulls).alias("value"), F.sum("times").alias("n_obs")
+    )
+    medians = median_of_counts(counts.where(F.col("reducer") == "median"), keys, "value", skip_nulls)
+    return firsts.unionByName(medians.select(*keys, F.col("median").alias("value"), F.col("n_rows").alias("n_obs")))
 
 
 def with_period(df: DataFrame, ts: str = "obs_ts") -> DataFrame:
@@ -212,13 +233,4 @@ def monthly_by_reducer(current: DataFrame, meta: DataFrame, skip_nulls: bool = F
     from panelcast.operators.panel import series_catalog_rows
 
     cat = series_catalog_rows(meta).select("series_code", "reducer")
-    rows = with_period(current).join(cat, "series_code")
-    firsts = (
-        rows.where(F.col("reducer") == "first")
-        .groupBy(*MONTH_KEYS)
-        .agg(first_value("value", "obs_ts", skip_nulls).alias("value"), F.count(F.lit(1)).alias("n_obs"))
-    )
-    medians = exact_median(
-        rows.where(F.col("reducer") == "median").select(*MONTH_KEYS, "value"), MONTH_KEYS, "value", skip_nulls
-    ).select(*MONTH_KEYS, F.col("median").alias("value"), F.col("n_rows").alias("n_obs"))
-    return firsts.unionByName(medians).select(*MONTH_KEYS, "value", "n_obs")
+    return reduce_values(with_period(current).join(cat, "series_code"), MONTH_KEYS, skip_nulls)

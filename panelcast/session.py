@@ -110,3 +110,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def written(df: DataFrame, prefix: str) -> DataFrame:
+    """Write a table to the shared folder and read it back.
+
+    Like ``cut_lineage``, for large tables: later stages read only the columns
+    they need, in compressed form.
+    """
+    path = fresh_path(df.sparkSession, prefix)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -108,16 +108,20 @@ def test_exact_median_rules(spark):
     assert skipped["b"] == 5.0
 
 
-def test_exact_median_matches_numpy_on_large_groups(spark):
+@pytest.mark.parametrize("limit", [1, 100_000])
+def test_exact_median_matches_numpy_on_large_groups(spark, limit):
     import numpy as np
 
     rng = np.random.default_rng(3)
-    vals = rng.normal(size=50_001).round(2)  # made-up quotes with many ties
-    rows = [("hot", float(v)) for v in vals] + [("even", float(v)) for v in vals[:20_000]]
-    df = spark.createDataFrame(rows, "k string, v double")
-    got = {r["k"]: r["median"] for r in exact_median(df, ["k"], "v", accuracy=1000).collect()}
-    assert got["hot"] == pytest.approx(float(np.median(vals)))
-    assert got["even"] == pytest.approx(float(np.median(vals[:20_000])))
+    quotes = rng.normal(size=5_001).round(2)  # made-up quotes with many ties
+    groups = {
+        "hot": quotes, "even": quotes[:2_000], "ties": [3.0] * 4_000 + [1.0], "steep": 10.0 ** rng.integers(-300, 300, 501),
+        "two ends": [-1e308] * 7 + [1e308] * 7, None: quotes[:999],
+    }
+    rows = [(k, float(v)) for k, values in groups.items() for v in values] + [("gap", None), ("gap", 1.0)]
+    df = spark.createDataFrame(rows, "k string, v double").repartition(7)
+    got = {r["k"]: r["median"] for r in exact_median(df, ["k"], "v", limit=limit).collect()}
+    assert got == {**{k: pytest.approx(float(np.median(v))) for k, v in groups.items()}, "gap": None}
 
 
 def test_first_keeps_a_null_first_value(spark):
