@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import month_start, months_between_starts
 from panelcast.operators.common import keyed_window
-from panelcast.operators.features import lag_name
+from panelcast.operators.features import lag_name, tail_null_counts
 from panelcast.operators.panel import KEYS
 from panelcast.operators.resample import exact_median
 
@@ -96,6 +96,43 @@ def lag_pairs(
     )
 
 
+def lag_screen(
+    panel: DataFrame, columns: Sequence[str], target: str, max_lag: int = 12, n: int = 12, keys: Sequence[str] = KEYS
+) -> DataFrame:
+    """How closely the target follows each lag of each column, ranked within families of columns.
+
+    ``columns`` are in panel order. The panel is made long first, so that any
+    number of columns takes one window and one aggregate over ``max_lag`` pairs. A
+    family is what a column's name has before its first underscore. A lag is
+    ``usable`` if it reaches behind the nulls in the column's last ``n`` rows; only
+    usable lags are ranked, by the size of their correlation.
+    """
+    lags = range(1, max_lag + 1)
+    window = keyed_window([*keys, "variable"])
+    rows = panel.select(*keys, "period", F.col(target).alias("__target"), *columns)
+    long = rows.unpivot([*keys, "period", "__target"], list(columns), "variable", "value")
+    ahead = long.select(*keys, "variable", "value", *[F.lead("__target", lag).over(window).alias(f"t{lag}") for lag in lags])
+    both = {lag: F.col(f"t{lag}").isNotNull() & F.col("value").isNotNull() for lag in lags}
+
+    def co_moments(lag: int) -> Column:
+        x, y = (F.when(both[lag], F.col(c)) for c in ("value", f"t{lag}"))
+        spread = F.stddev_pop(x) * F.stddev_pop(y)
+        return F.struct(
+            F.lit(lag).alias("lag"), F.count(x).alias("n_pairs"), F.when(spread > 0, F.covar_pop(x, y) / spread).alias("corr")
+        ).alias(f"l{lag}")
+
+    stats = ahead.groupBy(*keys, "variable").agg(*[co_moments(lag) for lag in lags])
+    cells = stats.select(*keys, "variable", F.explode(F.array(*[f"l{lag}" for lag in lags])).alias("cell")).select(*keys, "variable", "cell.*")
+    position = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("variable"))
+    found = cells.join(tail_null_counts(panel, columns, n, keys), [*keys, "variable"]).select(
+        *keys, "variable", "lag", F.substring_index("variable", "_", 1).alias("family"), "n_pairs",
+        F.when(F.col("n_pairs") >= 3, F.col("corr")).alias("corr"), (F.col("lag") > F.col("tail_nulls")).alias("usable"),
+    )
+    ranked = F.col("usable") & F.col("corr").isNotNull()
+    order = Window.partitionBy(*keys, "family", ranked).orderBy(F.abs("corr").desc(), position, "lag")
+    return found.withColumn("family_rank", F.when(ranked, F.row_number().over(order)))
+
+
 def lag_smooth(
     pairs: DataFrame,
     grid_size: int = 80,

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelcast.plans import collect, evaluate, explore, forecast, serve
+from panelcast.plans import collect, evaluate, explore, forecast, research, serve
 
 CASES = [
     (collect.current_observations, collect.CURRENT_OBSERVATIONS_SQL),
@@ -27,6 +27,10 @@ CASES = [
     (evaluate.kpi_labels, evaluate.KPI_LABELS_SQL),
     (forecast.pinned_fit, forecast.PINNED_FIT_SQL),
     (forecast.forecast_intervals, forecast.FORECAST_INTERVALS_SQL),
+    (research.features_as_known, research.FEATURES_AS_KNOWN_SQL),
+    (research.rolling_origin_backtest, research.ROLLING_ORIGIN_BACKTEST_SQL),
+    (research.lag_screen, research.LAG_SCREEN_SQL),
+    (research.series_outlook, research.SERIES_OUTLOOK_SQL),
     (serve.validate_requests, serve.VALIDATE_REQUESTS_SQL),
     (serve.serve_requests_pinned, serve.SERVE_REQUESTS_PINNED_SQL),
 ]
