@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -133,6 +135,30 @@ def lag_screen(
     return found.withColumn("family_rank", F.when(ranked, F.row_number().over(order)))
 
 
+def smooth_curve(x: np.ndarray, y: np.ndarray, grid: np.ndarray, span: float) -> np.ndarray:
+    """Local quadratic fits (tricube weights) of ``y`` on sorted ``x`` at each grid point; NaN where singular.
+
+    The nearest points of a grid point stand side by side in the sorted array, so
+    its bandwidth is the reach of the closest run of that many points.
+    """
+    count = int(span * len(x))
+    reach = np.maximum(grid[:, None] - x[: len(x) - count + 1], x[count - 1 :] - grid[:, None]).min(1)[:, None]
+    u = x - grid[:, None]
+    with np.errstate(divide="ignore", invalid="ignore"):
+        far = np.minimum(np.abs(u) / reach, 1)
+        near = 1 - far * far * far
+        powers = [np.where(reach > 0, near * near * near, 0.0)]
+        for _ in range(4):
+            powers.append(powers[-1] * u)
+        s = [p.sum(1) for p in powers]
+        t = [p @ y for p in powers[:3]]
+        # Normal equations with rows [s0 s1 s2], [s1 s2 s3], [s2 s3 s4]; the intercept by Cramer's rule.
+        minors = s[2] * s[4] - s[3] ** 2, s[1] * s[4] - s[2] * s[3], s[1] * s[3] - s[2] ** 2
+        whole = s[0] * minors[0] - s[1] * minors[1] + s[2] * minors[2]
+        own = t[0] * minors[0] - t[1] * minors[1] + t[2] * minors[2]
+        return np.where(np.abs(whole) > 1e-12 * np.abs(s[0] * s[2] * s[4]), own / whole, np.nan)
+
+
 def lag_smooth(
     pairs: DataFrame,
     grid_size: int = 80,
@@ -142,55 +168,28 @@ def lag_smooth(
 ) -> DataFrame:
     """Local quadratic (LOESS, degree 2, tricube) smooth of target on lag value.
 
-    Per (key, lag) the curve is evaluated on ``grid_size`` evenly spaced
-    points. Each grid point meets every point of its own group (grid size x
-    group size rows, linear in the data), the q-th smallest distance sets the
-    bandwidth, and the weighted moments solve the 3x3 normal equations in
-    closed form. Null when a group has fewer than ``min_points`` points, no
-    spread, or a singular fit.
+    Per (key, lag) the curve is evaluated on ``grid_size`` evenly spaced points.
+    A group is one monthly series, which fits in one sorted array. Null when a
+    group has fewer than ``min_points`` points, no spread, or a singular fit.
     """
-    g = [*keys, "lag"]
-    pts = pairs.where(F.col("lag_value").isNotNull() & F.col("target").isNotNull()).select(
-        *g, F.col("lag_value").alias("x"), F.col("target").alias("y")
-    )
-    ranges = pts.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"), F.min("x").alias("x_min"), F.max("x").alias("x_max")
-    )
-    grid = ranges.select(
-        *g, "n", "x_min", "x_max", F.explode(F.sequence(F.lit(1), F.lit(grid_size))).alias("grid_index")
-    ).withColumn(
-        "x0", F.col("x_min") + (F.col("grid_index") - 1) * (F.col("x_max") - F.col("x_min")) / (grid_size - 1)
-    )
-    cells = [*g, "grid_index"]
-    near = grid.join(pts, g).withColumn("dist", F.abs(F.col("x") - F.col("x0")))
-    q = F.floor(F.lit(span) * F.col("n")).cast("int")
-    rn = F.row_number().over(Window.partitionBy(*cells).orderBy("dist"))
-    ranked = near.withColumn("__rn", rn)
-    bw = ranked.groupBy(*cells).agg(F.max(F.when(F.col("__rn") == q, F.col("dist"))).alias("d"))
-    wdf = ranked.join(bw, cells).withColumn("u", F.col("x") - F.col("x0"))
-    r = F.col("dist") / F.col("d")
-    tri = F.when((F.col("d") > 0) & (F.col("dist") < F.col("d")), F.pow(1 - F.pow(r, 3), 3)).otherwise(F.lit(0.0))
-    u, y = F.col("u"), F.col("y")
-    wdf = wdf.withColumn("w", tri)
-    mom = wdf.groupBy(*cells).agg(
-        F.first("x0").alias("x"),
-        F.first("n").alias("n"),
-        F.first("x_min").alias("x_min"),
-        F.first("x_max").alias("x_max"),
-        *[F.sum(F.col("w") * F.pow(u, k)).alias(f"s{k}") for k in range(5)],
-        *[F.sum(F.col("w") * F.pow(u, k) * y).alias(f"t{k}") for k in range(3)],
-    )
-    s = [F.col(f"s{k}") for k in range(5)]
-    t = [F.col(f"t{k}") for k in range(3)]
-    # Normal equations M b = t with M = [[s0 s1 s2] [s1 s2 s3] [s2 s3 s4]]; b0 by Cramer's rule.
-    det = s[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (s[1] * s[4] - s[3] * s[2]) + s[2] * (s[1] * s[3] - s[2] * s[2])
-    det0 = t[0] * (s[2] * s[4] - s[3] * s[3]) - s[1] * (t[1] * s[4] - s[3] * t[2]) + s[2] * (t[1] * s[3] - s[2] * t[2])
-    scale = s[0] * s[2] * s[4]
-    fitted = F.when(
-        (F.col("n") >= min_points) & (F.col("x_max") > F.col("x_min")) & (F.abs(det) > F.lit(1e-12) * F.abs(scale)),
-        det0 / det,
+    group = [*keys, "lag"]
+    points = pairs.where(F.col("lag_value").isNotNull() & F.col("target").isNotNull())
+    series = points.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct("lag_value", "target"))).alias("points"))
+
+    @F.arrow_udf("array<struct<x:double,fitted:double>>")
+    def curves(lists: pa.Array) -> pa.Array:
+        out = []
+        for row in lists:
+            x, y = (row.values.field(i).to_numpy() for i in range(2))
+            grid = x[0] + np.arange(grid_size) * (x[-1] - x[0]) / (grid_size - 1)
+            fits = len(x) >= min_points and x[-1] > x[0]
+            fitted = smooth_curve(x, y, grid, span) if fits else np.full(grid_size, np.nan)
+            out.append([{"x": a, "fitted": None if np.isnan(b) else b} for a, b in zip(grid.tolist(), fitted.tolist())])
+        return pa.array(out, pa.list_(pa.struct([("x", pa.float64()), ("fitted", pa.float64())])))
+
+    return series.select(*group, F.posexplode(curves("points")).alias("at", "point")).select(
+        *group, (F.col("at") + 1).alias("grid_index"), "point.x", "point.fitted"
     )
-    return mom.select(*g, F.col("grid_index").cast("int").alias("grid_index"), "x", fitted.alias("fitted"))
 
 
 def time_index_audit(obs: DataFrame, meta: DataFrame) -> DataFrame:
