@@ -57,3 +57,42 @@ def test_horizon_state_reload(spark, data_dir):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
+def test_stored_panel_needs_no_shuffle_by_area(spark, data_dir):
+    from panelcast.operators.features import lag_features
+    from panelcast.plans import collect, store
+
+    root = f"{data_dir}/odd"
+    panel = store.panel_store(spark, root, buckets=4)
+    full = collect.full_panel(spark, root)
+    assert panel.schema == full.schema and panel.count() == full.count()
+    assert panel.exceptAll(full).count() == 0
+    plan = lag_features(panel, {"price_spot": [1, 2]})._jdf.queryExecution().executedPlan().toString()
+    assert "Window" in plan and "Exchange" not in plan
+    assert len(set(panel.inputFiles())) <= 4
+
+
+def test_refresh_recomputes_only_what_a_batch_touches(spark, data_dir):
+    from panelcast.plans import collect, store
+    from panelcast.sources.tables import Tables
+
+    root = f"{data_dir}/odd"
+    t = Tables(spark, root)
+    stored = collect.full_panel(spark, root)
+    area = stored.where("price_spot is not null").select("area_id", "period").first()
+
+    def changes(code, area_id, value):
+        late = spark.createDataFrame([(10**12, area_id, code, None, value, None)], t.observations.schema)
+        late = late.selectExpr(
+            "obs_id", "area_id", "series_code", f"timestamp'{area['period']}' AS obs_ts", "value", "timestamp'2030-01-01' AS landed_at"
+        )
+        obs = t.observations.unionByName(late)
+        return store.panel_changes(stored, obs, late, t.market_history, t.series_meta).toPandas()
+
+    one = changes("ENR/PET_STOCKREF_M", area["area_id"], 5.0)
+    assert one[["area_id", "period"]].values.tolist() == [[area["area_id"], area["period"]]]
+    national = t.series_meta.where("scope = 'national'").first()
+    every = changes(national["series_code"], None, 7.0)
+    assert len(every) == stored.where(f"period = '{area['period']}'").count()
+    before = stored.where(f"period = '{area['period']}'").toPandas()
+    kept = [c for c in before if c != national["value_name"]]
+    assert every[kept].sort_values("area_id").fillna(-1).values.tolist() == before[kept].sort_values("area_id").fillna(-1).values.tolist()
