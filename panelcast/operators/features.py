@@ -9,11 +9,21 @@ key is collected to the driver.
 
 from __future__ import annotations
 
-import json
-import os
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLReader,
+    MLWritable,
+    MLWriter,
+)
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.calendar import decimal_date
@@ -135,56 +145,107 @@ def features_horizon(
     return feats.dropna(how="any", subset=[TREND, *[lag_name(c) for c in cols]])
 
 
-class HorizonFeatures:
-    """Trainable forecasting-feature step: learns per-key lag settings.
+class _TableWriter(MLWriter):
+    """Writes a model's parameters and its learned table."""
 
-    ``fit`` learns settings on a panel; the returned :class:`HorizonFeaturesModel`
-    replays them on any panel (for example one extended with future rows)
-    and can be saved and reloaded.
+    def __init__(self, model: KeyedModel):
+        super().__init__()
+        self.model = model
+
+    def saveImpl(self, path: str) -> None:
+        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession)
+        self.model.learned.write.parquet(f"{path}/learned")
+
+
+class _TableReader(MLReader):
+    def __init__(self, kind: type[KeyedModel]):
+        super().__init__()
+        self.kind = kind
+
+    def load(self, path: str) -> KeyedModel:
+        metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
+        model = self.kind(self.sparkSession.read.parquet(f"{path}/learned"))
+        model._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(model, metadata)
+        return model
+
+
+class KeyedModel(Model, MLReadable, MLWritable):
+    """A fitted step that keeps what it learned in a table with rows for each key.
+
+    It is a Spark ML model: it works in a ``Pipeline``, and can be saved by one
+    session and loaded by another.
     """
 
-    def __init__(self, target: str, predictors: Sequence[str], h: int, n: int = 12, keys: Sequence[str] = KEYS):
-        self.target, self.predictors, self.h, self.n, self.keys = target, list(predictors), h, n, list(keys)
+    def __init__(self, learned: DataFrame | None = None):
+        super().__init__()
+        self.learned = learned
+
+    def write(self) -> MLWriter:
+        return _TableWriter(self)
 
-    def fit(self, panel: DataFrame) -> "HorizonFeaturesModel":
-        cols = [self.target, *self.predictors]
-        settings = lag_settings(panel, cols, self.h, self.n, self.keys)
-        return HorizonFeaturesModel(self.target, self.predictors, self.h, self.n, self.keys, settings)
+    @classmethod
+    def read(cls) -> MLReader:
+        return _TableReader(cls)
+
+
+class _HorizonParams(Params):
+    targetCol = Param(Params._dummy(), "targetCol", "column to forecast", TypeConverters.toString)
+    predictorCols = Param(Params._dummy(), "predictorCols", "columns to lag beside the target", TypeConverters.toListString)
+    keyCols = Param(Params._dummy(), "keyCols", "columns that tell series apart", TypeConverters.toListString)
+    horizon = Param(Params._dummy(), "horizon", "months to forecast", TypeConverters.toInt)
+    lookback = Param(Params._dummy(), "lookback", "last rows whose nulls tell the publication delay", TypeConverters.toInt)
+
+    @property
+    def target(self) -> str:
+        return self.getOrDefault(self.targetCol)
 
+    @property
+    def predictors(self) -> list[str]:
+        return self.getOrDefault(self.predictorCols)
 
-class HorizonFeaturesModel:
-    """Fitted horizon-feature step: parameters plus a per-key settings table."""
+    @property
+    def keys(self) -> list[str]:
+        return self.getOrDefault(self.keyCols)
 
-    def __init__(self, target, predictors, h, n, keys, settings: DataFrame):
-        self.target, self.predictors, self.h, self.n, self.keys = target, list(predictors), h, n, list(keys)
-        self.settings = settings
+    @property
+    def columns(self) -> list[str]:
+        return [self.target, *self.predictors]
 
     @property
     def max_lag(self) -> int:
-        return self.n + self.h
+        return self.getOrDefault(self.lookback) + self.getOrDefault(self.horizon)
+
+
+class HorizonFeatures(Estimator, _HorizonParams, DefaultParamsReadable, DefaultParamsWritable):
+    """Trainable forecasting-feature step: learns per-key lag settings.
+
+    ``fit`` learns settings on a panel; the returned :class:`HorizonFeaturesModel`
+    replays them on any panel, for example one extended with future rows.
+    """
+
+    def __init__(self, target: str = "", predictors: Sequence[str] = (), h: int = 6, n: int = 12, keys: Sequence[str] = KEYS):
+        super().__init__()
+        self._set(targetCol=target, predictorCols=list(predictors), horizon=h, lookback=n, keyCols=list(keys))
+
+    def _fit(self, dataset: DataFrame) -> HorizonFeaturesModel:
+        h, n = self.getOrDefault(self.horizon), self.getOrDefault(self.lookback)
+        return self._copyValues(HorizonFeaturesModel(lag_settings(dataset, self.columns, h, n, self.keys)))
+
+
+class HorizonFeaturesModel(KeyedModel, _HorizonParams):
+    """Fitted horizon-feature step; its table holds the lag of each key and variable."""
+
+    @property
+    def settings(self) -> DataFrame:
+        return self.learned
 
-    def transform(self, panel: DataFrame) -> DataFrame:
-        return features_horizon(panel, self.settings, self.target, self.predictors, self.max_lag, self.keys)
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return features_horizon(dataset, self.learned, self.target, self.predictors, self.max_lag, self.keys)
 
     def lagged(self, panel: DataFrame) -> DataFrame:
         """Horizon lags and trend without dropping any row."""
-        cols = [self.target, *self.predictors]
-        return with_trend(horizon_lags(panel, self.settings, cols, self.max_lag, self.keys))
-
-    def save(self, path: str) -> None:
-        """Write parameters (JSON) and per-key settings (Parquet), replacing earlier saves."""
-        spark = self.settings.sparkSession
-        params = {"target": self.target, "predictors": self.predictors, "h": self.h, "n": self.n, "keys": self.keys}
-        spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").text(
-            os.path.join(path, "params")
-        )
-        self.settings.write.mode("overwrite").parquet(os.path.join(path, "settings"))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "HorizonFeaturesModel":
-        params = json.loads(spark.read.text(os.path.join(path, "params")).first()[0])
-        settings = spark.read.parquet(os.path.join(path, "settings"))
-        return cls(params["target"], params["predictors"], params["h"], params["n"], params["keys"], settings)
+        return with_trend(horizon_lags(panel, self.learned, self.columns, self.max_lag, self.keys))
 
 
 def time_split(features: DataFrame, prop: float = 0.8, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -231,46 +292,37 @@ def future_features(
     )
 
 
-class Normalizer:
+class _ScaleParams(Params):
+    inputCols = Param(Params._dummy(), "inputCols", "columns to scale", TypeConverters.toListString)
+    keyCols = Param(Params._dummy(), "keyCols", "columns that tell series apart", TypeConverters.toListString)
+
+
+class Normalizer(Estimator, _ScaleParams, DefaultParamsReadable, DefaultParamsWritable):
     """Per-key z-scoring: mean and sample standard deviation of non-null values."""
 
-    def __init__(self, columns: Sequence[str], keys: Sequence[str] = KEYS):
-        self.columns, self.keys = list(columns), list(keys)
+    def __init__(self, columns: Sequence[str] = (), keys: Sequence[str] = KEYS):
+        super().__init__()
+        self._set(inputCols=list(columns), keyCols=list(keys))
 
-    def fit(self, df: DataFrame) -> "NormalizerModel":
-        stats = df.groupBy(*self.keys).agg(
-            *[F.avg(c).alias(f"__mean_{c}") for c in self.columns],
-            *[F.stddev_samp(c).alias(f"__sd_{c}") for c in self.columns],
+    def _fit(self, dataset: DataFrame) -> NormalizerModel:
+        columns = self.getOrDefault(self.inputCols)
+        stats = dataset.groupBy(*self.getOrDefault(self.keyCols)).agg(
+            *[F.avg(c).alias(f"__mean_{c}") for c in columns],
+            *[F.stddev_samp(c).alias(f"__sd_{c}") for c in columns],
         )
-        return NormalizerModel(self.columns, self.keys, stats)
+        return self._copyValues(NormalizerModel(stats))
 
 
-class NormalizerModel:
+class NormalizerModel(KeyedModel, _ScaleParams):
     """Learned per-key statistics; zero or undefined spread, or an unseen key, gives null."""
 
-    def __init__(self, columns, keys, stats: DataFrame):
-        self.columns, self.keys, self.stats = list(columns), list(keys), stats
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        joined = df.join(self.stats, self.keys, "left")
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        joined = dataset.join(self.learned, self.getOrDefault(self.keyCols), "left")
         scaled = {
             c: F.when(F.col(f"__sd_{c}") > 0, (F.col(c) - F.col(f"__mean_{c}")) / F.col(f"__sd_{c}"))
-            for c in self.columns
+            for c in self.getOrDefault(self.inputCols)
         }
-        return joined.select(*[scaled[c].alias(c) if c in scaled else F.col(c) for c in df.columns])
-
-    def save(self, path: str) -> None:
-        spark = self.stats.sparkSession
-        params = {"columns": self.columns, "keys": self.keys}
-        spark.createDataFrame([(json.dumps(params),)], "params string").coalesce(1).write.mode("overwrite").text(
-            os.path.join(path, "params")
-        )
-        self.stats.write.mode("overwrite").parquet(os.path.join(path, "stats"))
-
-    @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "NormalizerModel":
-        params = json.loads(spark.read.text(os.path.join(path, "params")).first()[0])
-        return cls(params["columns"], params["keys"], spark.read.parquet(os.path.join(path, "stats")))
+        return joined.select(*[scaled[c].alias(c) if c in scaled else F.col(c) for c in dataset.columns])
 
 
 def normalize(df: DataFrame, columns: Sequence[str], keys: Sequence[str] = KEYS) -> DataFrame:

@@ -152,8 +152,8 @@ def feature_state_store(spark: SparkSession, root: str, n: int = 12, h: int = 6)
     prep = prepare(spark, root, h, n)
     path = fresh_path(spark, "horizon-features")
     prep.model.save(path)
-    prep.model.save(path)  # a second save replaces the first
-    reloaded = FE.HorizonFeaturesModel.load(spark, path)
+    prep.model.write().overwrite().save(path)
+    reloaded = FE.HorizonFeaturesModel.load(path)
     return reloaded.transform(prep.panel)
 
 
