@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 CHUNK_BYTES = 8_000_000  # of text in a chunk, about
-# Questions and answers: packed 64-bit hashes, and a least and a greatest key for each.
-PACKED = "bucket long, chunk long, hashes binary, keys binary"
+# Questions and answers: packed 64-bit hashes, the least key of each, and the greatest where it is another.
+PACKED = "bucket long, chunk long, hashes binary, keys binary, others binary"
 
 
 def in_chunks(texts: DataFrame) -> tuple[DataFrame, int]:
@@ -26,6 +26,12 @@ def in_chunks(texts: DataFrame) -> tuple[DataFrame, int]:
     return texts.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(chunks))), chunks
 
 
+def _others(pairs: np.ndarray) -> bytes:
+    """Greatest keys that aren't the least, after their places."""
+    places = np.flatnonzero(pairs[:, 0] != pairs[:, 1])
+    return np.concatenate([places, pairs[places, 1]]).astype("int64").tobytes()
+
+
 def pack(chunk: int, hashes: np.ndarray, keys: np.ndarray, buckets: int) -> pa.Table:
     """Hashes with their least key, one row per bucket that has any."""
     order = np.lexsort((keys, hashes))
@@ -43,14 +49,20 @@ def pack(chunk: int, hashes: np.ndarray, keys: np.ndarray, buckets: int) -> pa.T
         {
             "bucket": pa.array(bucket[cuts]), "chunk": pa.array(np.full(len(cuts), chunk)),
             "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-            "keys": pa.array([pairs[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+            "keys": pa.array([pairs[a:b, 0].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+            "others": pa.array([_others(pairs[a:b]) for a, b in zip(cuts, ends)], pa.binary()),
         }
     )
 
 
 def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     hashes = [np.frombuffer(b, "uint64") for b in table["hashes"].to_pylist()]
-    keys = [np.frombuffer(b, "int64").reshape(-1, 2) for b in table["keys"].to_pylist()]
+    keys = []
+    for least, others in zip(table["keys"].to_pylist(), table["others"].to_pylist()):
+        pairs = np.repeat(np.frombuffer(least, "int64")[:, None], 2, axis=1)
+        places, most = np.frombuffer(others, "int64").reshape(2, -1)
+        pairs[places, 1] = most
+        keys.append(pairs)
     return (np.concatenate(hashes), np.concatenate(keys)) if hashes else (np.empty(0, "uint64"), np.empty((0, 2), "int64"))
 
 
@@ -67,12 +79,13 @@ def answer(table: pa.Table) -> pa.Table:
         at += len(part)
         part = part[least[part] < most[part]]
         if len(part):
-            rows.append((chunk, values[part].tobytes(), np.column_stack([least[part], most[part]]).tobytes()))
-    chunks, own, both = zip(*rows) if rows else ((), (), ())
+            rows.append((chunk, values[part].tobytes(), least[part].tobytes(), _others(np.column_stack([least[part], most[part]]))))
+    chunks, own, first, others = zip(*rows) if rows else ((), (), (), ())
     return pa.table(
         {
             "bucket": pa.array([0] * len(rows), pa.int64()), "chunk": pa.array(chunks, pa.int64()),
-            "hashes": pa.array(own, pa.binary()), "keys": pa.array(both, pa.binary()),
+            "hashes": pa.array(own, pa.binary()), "keys": pa.array(first, pa.binary()),
+            "others": pa.array(others, pa.binary()),
         }
     )
 
