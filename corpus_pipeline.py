@@ -27,16 +27,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the least id of each group of near copies; documents without words stay.
 
-    Every row is a document of its own, also if its id is null or stands on several rows.
+    Every row is a document of its own, also if its id is null or stands on several rows;
+    only then do the rows need numbers of their own, for which they are written once more.
     """
     prepare(spark)
+    total, named, different = docs.agg(F.count("*"), F.count("doc_id"), F.countDistinct("doc_id")).first()
+    if total == named == different:
+        # Written, so that Spark knows how few they are before it decides whether to shuffle the texts.
+        later = stored(link_alike(docs.select("doc_id", "text")).where("component_id < doc_id").select("doc_id"), "near-copies")
+        return docs.join(later, "doc_id", "left_anti").select(docs.columns)
     # Written, as the numbers would change if the rows were computed again.
     rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("doc")), "numbered")
     groups = link_alike(rows.select("row", F.col("doc.text").alias("text")), key="row")
     named = groups.join(rows.select("row", F.col("doc.doc_id").alias("doc_id")), "row")
     first = F.min(F.struct(F.isnull("doc_id").alias("nameless"), "doc_id", "row"))
     several = named.groupBy("component_id").agg(first["row"].alias("first"), F.count("*").alias("size")).where("size > 1")
-    later = named.join(several, "component_id").where("row != first").select("row")
+    later = stored(named.join(several, "component_id").where("row != first").select("row"), "near-copies")
     return rows.join(later, "row", "left_anti").select("doc.*")
 
 
