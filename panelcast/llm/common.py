@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from panelcast.session import configure, fresh_path
 
-# Rows that one Arrow batch carries to Python. Texts can be very long, so
-# batches are kept small; memory then follows the longest few hundred texts.
+# Rows and bytes that one Arrow batch carries to Python. Texts can be very long,
+# so batches are kept small; a batch has one row at least.
 ARROW_ROWS = 256
+ARROW_BYTES = 8_000_000
 
 
 def prepare(spark: SparkSession) -> SparkSession:
     """The session with the settings that the text operators need."""
     configure(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(ARROW_BYTES))
     return spark
 
 
