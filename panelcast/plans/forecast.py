@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcast.forecast import jobs as J
@@ -24,11 +24,11 @@ from panelcast.forecast import pinned as PN
 from panelcast.operators import evaluate as E
 from panelcast.operators import features as FE
 from panelcast.operators.intervals import forecast_intervals as _intervals
-from panelcast.operators.intervals import timeline
+from panelcast.operators.intervals import timeline, z_value
 from panelcast.plans.collect import SMALL_PANEL_CTE
 from panelcast.plans.evaluate import split_cte
 from panelcast.plans.explore import FUTURE_FEATURES_SQL, tail_counts_cte
-from panelcast.plans.prepare import Prepared, prepare
+from panelcast.plans.prepare import Prepared, prepare, small_panel_roles
 from panelcast.session import cut_lineage
 from panelcast.sources.tables import Tables
 
@@ -57,11 +57,10 @@ def model_grid_of(features: DataFrame, specs: DataFrame, spec_set: str) -> DataF
 def fit_partitions(spark: SparkSession) -> int:
     """Partitions of the CPU-bound fit stage.
 
-    Fit costs differ a lot between groups (the order search may try a few
-    or dozens of models), so there are several small partitions per core and
-    the scheduler balances them as cores free up.
+    Series with regressors or a season take longer to fit, so there are a few
+    partitions per core and the scheduler balances them as cores free up.
     """
-    return max(spark.sparkContext.defaultParallelism * 8, 2)
+    return max(spark.sparkContext.defaultParallelism * 3, 2)
 
 
 def _forecast_rows(rows: DataFrame, grid: DataFrame, cols: list[str]) -> DataFrame:
@@ -118,7 +117,7 @@ def evaluate(
     test = split.where(F.col("split") == "test")
     fc = J.forecast_models(models, _forecast_rows(test, grid, cols))
     preds = fc.join(test.select("area_id", "period", F.col(prep.target).alias("actual")), ["area_id", "period"], "left")
-    preds = preds.select("area_id", "model_id", "period", "step", "prediction", "std_error", "actual")
+    preds = cut_lineage(preds.select("area_id", "model_id", "period", "step", "prediction", "std_error", "actual"))
     rolled = E.mean_rolling_mae(E.rolling_mae(preds.select("area_id", "model_id", "period", "prediction", "actual"), h))
     plain = E.model_mae(preds)
     scores = (
@@ -178,8 +177,6 @@ def evaluate_candidates(spark: SparkSession, root: str, h: int = 6, n: int = 12,
 
 
 def _ranked(ev: Evaluation) -> DataFrame:
-    from pyspark.sql import Window
-
     w = Window.partitionBy("area_id").orderBy(F.col("score").asc_nulls_last(), F.col("model_rank"))
     return (
         ev.scores.join(ev.naive.select("area_id", "naive_mae"), "area_id", "left")
@@ -273,6 +270,48 @@ def auto_forecast(
     )
 
 
+def _outcomes(ev: Evaluation, models: DataFrame, future: DataFrame) -> DataFrame:
+    """For every area: the selected model, the months that lack a regressor, and where its forecast failed, if it did."""
+    missing = future.groupBy("area_id").agg(F.count_if(F.col("status") == "missing_regressor").cast("int").alias("missing_steps"))
+    winners, fitted = _winners(ev).select("area_id", "model_id"), models.select("area_id", F.col("status").alias("fit"))
+    status = (
+        F.when(F.col("model_id").isNull(), "no_scored_model").when(F.coalesce("fit", F.lit("")) != "ok", "refit_failed")
+        .when(F.col("missing_steps") > 0, "missing_regressor").otherwise("ok")
+    )
+    return missing.join(winners, "area_id", "left").join(fitted, "area_id", "left").select("area_id", status.alias("status"), "model_id", "missing_steps")
+
+
+def auto_forecast_statuses(spark: SparkSession, root: str, h: int = 6, n: int = 12, spec_set: str = "dashboard") -> DataFrame:
+    """Whether each area's automatic forecast succeeded, and if not, where it failed."""
+    ev = evaluate(spark, root, h, n, spec_set)
+    outcomes = _outcomes(ev, refit(ev, spark)[0], FE.future_features(ev.prep.panel, ev.prep.model, h))
+    none = F.col("status").isin("no_scored_model", "refit_failed")
+    return outcomes.withColumn("forecast_steps", F.when(none, 0).otherwise(h - F.col("missing_steps")).cast("int"))
+
+
+def candidate_timeline(
+    spark: SparkSession, root: str, h: int = 6, n: int = 12, spec_set: str = "dashboard", level: float = 80.0
+) -> DataFrame:
+    """Price history, every candidate's held-out predictions and the selected model's forecast, with bounds."""
+    ev = evaluate(spark, root, h, n, spec_set)
+    models, grid = refit(ev, spark)
+    future = FE.future_features(ev.prep.panel, ev.prep.model, h).where(F.col("status") == "ok")
+    ahead = J.forecast_models(models, _forecast_rows(future, grid, feature_columns(ev.prep)))
+    none = F.lit(None).cast("double")
+    history = ev.prep.panel.select(
+        "area_id", F.lit("history").alias("span"), F.lit("Actual").alias("model_id"), "period", F.lit(False).alias("selected"),
+        F.col(ev.prep.target).cast("double").alias("actual"), none.alias("prediction"), none.alias("lower"), none.alias("upper"),
+    )
+    reach = z_value(level) * F.col("std_error")
+    bands = [F.col("prediction"), (F.col("prediction") - reach).alias("lower"), (F.col("prediction") + reach).alias("upper")]
+    chosen = _winners(ev).select("area_id", F.col("model_id").alias("best"))
+    tested = ev.predictions.join(chosen, "area_id", "left").select(
+        "area_id", F.lit("test").alias("span"), "model_id", "period", F.col("model_id").eqNullSafe(F.col("best")).alias("selected"), "actual", *bands
+    )
+    coming = ahead.select("area_id", F.lit("future").alias("span"), "model_id", "period", F.lit(True).alias("selected"), none.alias("actual"), *bands)
+    return history.unionByName(tested).unionByName(coming)
+
+
 def model_report(spark: SparkSession, root: str, h: int = 6, n: int = 12, spec_set: str = "dashboard") -> DataFrame:
     """One row per area and candidate: scores, baseline, lags, formula, fitted and refitted order."""
     ev = evaluate(spark, root, h, n, spec_set)
@@ -361,30 +400,28 @@ def forecast_timeline(spark: SparkSession, root: str, h: int = 6, n: int = 12) -
     return timeline(prep.panel, prep.target, bands)
 
 
-def _pinned_ml(spark: SparkSession, root: str, model_id: str, kind: str, cols: list[str]) -> DataFrame:
-    t = Tables(spark, root)
-    prep = prepare(spark, root)
-    series = prep.panel.select("area_id", "period", F.col(prep.target).alias("y"))
-    fitted = J.fit_pinned_ml(series, kind)
-    spec = t.model_specs.where(F.col("model_id") == model_id).select("model_id", "arima_order")
-    out = fitted.withColumn("model_id", F.lit(model_id)).join(spec, "model_id")
-    return out.select(*cols)
+def _target_series(spark: SparkSession, root: str) -> DataFrame:
+    panel, target, _ = small_panel_roles(Tables(spark, root))
+    return panel.select("area_id", "period", F.col(target).alias("y"))
+
+
+def _with_spec(fitted: DataFrame, spark: SparkSession, root: str, model_id: str, **values: Column) -> DataFrame:
+    spec = Tables(spark, root).model_specs.where(F.col("model_id") == model_id).select("model_id", "arima_order")
+    named = [F.when(F.col("values").isNotNull(), v).alias(n) for n, v in values.items()]
+    return fitted.withColumn("model_id", F.lit(model_id)).join(spec, "model_id").select(
+        "area_id", "model_id", "status", "arima_order", *named, "sigma2", "log_lik", "aicc", "n_obs"
+    )
 
 
 def arima_ar1_fit(spark: SparkSession, root: str) -> DataFrame:
     """Pinned AR(1) with constant per area by exact maximum likelihood."""
-    return _pinned_ml(
-        spark, root, "pin_ar1", "ar1",
-        ["area_id", "model_id", "status", "arima_order", "beta", "ar", "sigma2", "log_lik", "aicc", "n_obs"],
-    )
+    mean, phi = F.slice("values", 1, 1), F.slice("values", 2, 1)
+    return _with_spec(J.fit_ar1(_target_series(spark, root)), spark, root, "pin_ar1", beta=mean, ar=phi)
 
 
 def arima_airline_fit(spark: SparkSession, root: str) -> DataFrame:
     """Pinned (0,1,1)(0,1,1)_12 per area by exact maximum likelihood."""
-    return _pinned_ml(
-        spark, root, "pin_airline", "airline",
-        ["area_id", "model_id", "status", "arima_order", "ma", "sigma2", "log_lik", "aicc", "n_obs"],
-    )
+    return _with_spec(J.fit_airline(_target_series(spark, root)), spark, root, "pin_airline", ma=F.col("values"))
 
 
 # ---------------------------------------------------------------- reference SQL
