@@ -7,7 +7,7 @@ executor never sends the job back to the start.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.benchmark_overlap import find_items
@@ -18,10 +18,21 @@ from panelcast.llm.personal_data import mask_personal_data
 from panelcast.llm.toxicity import grade_toxicity
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, with the other columns in a struct, where no result of a stage can replace them."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+
+
+def _unpacked(packed: DataFrame, columns: list[str], **changed: Column) -> DataFrame:
+    """The columns that were packed, some of them changed."""
+    own = {"text": F.col("text"), **changed}
+    return packed.select(*[(own[c] if c in own else F.col("others")[c]).alias(c) for c in columns])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are more likely harmless than toxic."""
-    graded = grade_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return graded.where("toxicity.toxic < 0.5").select(docs.columns)
+    graded = grade_toxicity(_packed(docs), read_table(spark, sf_dir, "labels"))
+    return _unpacked(graded.where("toxicity.toxic < 0.5"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,15 +59,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str, least: int = 1) -> DataFrame:
     """Documents that hold no benchmark item; those under ``least`` characters reject only a text that is nothing else."""
-    found = find_items(docs, read_table(spark, sf_dir, "benchmark"), least=least)
-    return found.where(F.size("benchmark_items") == 0).select(docs.columns)
+    found = find_items(_packed(docs), read_table(spark, sf_dir, "benchmark"), least=least)
+    return _unpacked(found.where(F.size("benchmark_items") == 0), docs.columns)
 
 
 def mask_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data in their texts masked and ``n_chars`` brought up to date."""
     prepare(spark)
-    masked = mask_personal_data(docs)
-    return masked.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    return _unpacked(mask_personal_data(_packed(docs)), docs.columns, n_chars=F.char_length("text").cast("long"))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
