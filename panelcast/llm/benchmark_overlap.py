@@ -4,7 +4,8 @@ An item may differ from its occurrence by ``ERRORS`` of its length. It is split
 into one piece more than it may have errors, so at least one piece must occur
 unchanged. One automaton finds all pieces in a text; around each hit, Myers'
 bit-parallel algorithm computes the edit distance of the whole item. Case and
-white space don't count. Short items must occur unchanged, as whole words.
+white space don't count. Items too short for a single error must stand as whole
+words, since their letters also occur inside others.
 
 Items reach the tasks in blocks of bounded size; each further block is one more
 pass over the texts.
@@ -24,7 +25,6 @@ from pyspark.sql import functions as F
 from panelcast.llm.common import read_table, whole_text
 
 ERRORS = 0.05  # edits allowed, as a share of an item's characters
-LEAST = 40  # characters; a shorter item with errors would also be found by chance, so it may have none
 BLOCK_CHARS = 4_000_000  # characters of the items that one pass looks for, about
 
 HITS = "array<struct<item_id:bigint,errors:int>>"
@@ -61,6 +61,11 @@ def least_distance(item: str, text: str) -> int:
     return best
 
 
+def budget(item: str) -> int:
+    """Edits that an item may have."""
+    return int(len(item) * ERRORS)
+
+
 def stands_alone(said: str, start: int, end: int) -> bool:
     """Whether neither end of a part of the text is inside a word."""
     inside = lambda at: 0 < at < len(said) and _SPACED.match(said, at - 1) and _SPACED.match(said, at)
@@ -80,7 +85,7 @@ class Finder:
         pieces = defaultdict(list)
         for k, (said, _) in enumerate(self.items):
             if said not in self.alone:
-                count = int(len(said) * ERRORS) + 1 if len(said) >= LEAST else 1
+                count = budget(said) + 1
                 cuts = [i * len(said) // count for i in range(count + 1)]
                 for a, b in zip(cuts, cuts[1:]):
                     pieces[said[a:b]].append((k, a))
@@ -103,11 +108,11 @@ class Finder:
                 starts[k].append(end + 1 - length - offset)
         for k, begins in starts.items():
             item, numbers = self.items[k]
-            if len(item) < LEAST:
+            allowed = budget(item)
+            if not allowed:
                 if any(stands_alone(said, begin, begin + len(item)) for begin in begins):
                     found += [(number, 0) for number in numbers]
                 continue
-            allowed = int(len(item) * ERRORS)
             errors = 0 if item in said else self._around(item, said, sorted(begins), allowed)
             if errors <= allowed:
                 found += [(number, errors) for number in numbers]

@@ -31,6 +31,18 @@ def _card(hit: Column) -> Column:
     return F.char_length(digits).between(16, 19) & F.call_function("luhn_check", digits)
 
 
+def _account(hit: Column) -> Column:
+    """Whether an account number's check digits are right: moved to its end, with A as 10, it leaves 1 divided by 97."""
+    said = F.regexp_replace(hit, r"\x20", "")
+    turned = F.concat(F.substr(said, F.lit(5)), F.substring(said, 1, 4))
+
+    def add(rest: Column, sign: Column) -> Column:
+        value = F.conv(sign, 36, 10).cast("int")
+        return F.when(sign == "", rest).otherwise((rest * F.when(value > 9, 100).otherwise(10) + value) % 97)
+
+    return F.aggregate(F.split(turned, ""), F.lit(0), add) == 1
+
+
 _PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 _LOCAL = "[A-Za-z0-9._%+-]"
 
@@ -46,7 +58,7 @@ BASE_RULES = (
 MAYBE_RULES = (
     Rule("local_phone", r"(?=[(0-9])(?<![0-9+.-])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9-])"),
     Rule("national_id", r"(?=[0-9]{3}-)(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
-    Rule("account", r"(?=[A-Z]{2}[0-9])(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}+(?![A-Za-z0-9])"),
+    Rule("account", r"(?=[A-Z]{2}[0-9])(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}+(?:[A-Z0-9]{1,3}|\x20[A-Z0-9]{0,2}[0-9])?+(?![A-Za-z0-9])", _account),
     Rule("person", r"(?=[MDPHFS][a-z]{1,3}[.\x20])(?<![\p{L}])(?:Mr|Mrs|Ms|Dr|Prof|Herr|Frau|Mme|Sr|Sra)\.?\x20\p{Lu}\p{Ll}++(?:\x20\p{Lu}\p{Ll}++)?+"),
 )
 RULES = BASE_RULES + MAYBE_RULES

@@ -32,7 +32,7 @@ MORE_RULES = (
     Rule("code_host_token", r"gh[pousr]_[A-Za-z0-9]{36,}+"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}+"),
     Rule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}+\.eyJ[A-Za-z0-9_-]{10,}+\.[A-Za-z0-9_-]{10,}+"),
-    Rule("url_login", r"://[A-Za-z0-9._-]{1,64}+:[^\s:@/]{3,64}+@"),
+    Rule("url_login", r"://[A-Za-z0-9._-]++:[^\s:@/]{3,}+@"),
 )
 RULES = BASE_RULES + MORE_RULES
 
