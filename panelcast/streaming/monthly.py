@@ -64,8 +64,8 @@ class MonthlyValuesStream:
             if touched.isEmpty():
                 return
             stored = spark.read.schema(STORED_OBS_SCHEMA).parquet(self.observations)
-            months = touched.select(F.col("period").alias("obs_month")).distinct()
-            current = stored.join(months, "obs_month", "left_semi").select(*OBS_SCHEMA.fieldNames())
+            months = touched.select(F.col("period").alias("obs_month"))
+            current = S.in_partitions(stored, months, ["obs_month"]).select(*OBS_SCHEMA.fieldNames())
             values = monthly_by_reducer(current, self.meta)
             changed = values.join(
                 touched, [values[k].eqNullSafe(touched[k]) for k in MONTH_KEYS], "left_semi"

@@ -1,6 +1,8 @@
 """Plan shape: filters reach the scan, keyed work stays partitioned by key."""
 
 from panelcast.plans import collect, explore
+from panelcast.session import fresh_path
+from panelcast.sources import stores as S
 from panelcast.sources.tables import Tables
 
 
@@ -24,3 +26,18 @@ def test_keyed_windows_partition_by_area(spark, data_dir):
     plan = plan_text(explore.features_horizon(spark, f"{data_dir}/sf0.001"))
     assert "Window" in plan
     assert "SinglePartition" not in plan
+
+
+def test_stored_rows_are_not_shuffled_to_find_those_of_touched_partitions(spark):
+    path = fresh_path(spark, "test-touched")
+    S.write_table(spark.range(12).selectExpr("id", "id % 4 part"), path, ["part"])
+    stored, rows = S.read_back(spark, path, spark.read.parquet(path).schema), spark.range(2).selectExpr("id + 1 part")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        kept = S.in_partitions(stored, rows, ["part"])
+        plan = plan_text(kept)
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+        assert sorted(r["id"] for r in kept.collect()) == [1, 2, 5, 6, 9, 10]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
