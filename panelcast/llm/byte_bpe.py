@@ -1,8 +1,9 @@
 """Byte-level byte-pair encoding and decoding by a table of ranks.
 
-A text is split by a pattern and every piece is merged for itself. A segment tree
-over the byte positions of a piece holds the rank of the pair that starts at each
-position; its root leads to the leftmost pair of lowest rank, and a merge updates
+A text is split by a pattern and every piece is merged for itself. For a word, the
+ranks of its pairs are a short list that is searched anew after each merge. For a long
+piece, a segment tree over the byte positions holds the rank of the pair that starts at
+each position; its root leads to the leftmost pair of lowest rank, and a merge updates
 only the pairs next to it. A piece of n bytes thus takes O(n log n) steps, also
 when it is a very long run of letters.
 """
@@ -25,6 +26,8 @@ from panelcast.llm.common import read_table
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# Pieces up to so many bytes are merged faster without a tree.
+SHORT = 100
 # Encoded words that a Python worker remembers, at about 300 bytes each.
 REMEMBERED = 1 << 20
 
@@ -64,9 +67,26 @@ class BytePairs:
 
     def merge(self, piece: bytes) -> list[int]:
         """Ids of one piece: the leftmost pair of lowest rank is merged until none is left."""
-        ranks, none, n = self.ranks, self.none, len(piece)
+        ranks, n = self.ranks, len(piece)
         if piece in ranks:
             return [ranks[piece]]
+        return self._merge_short(piece) if n <= SHORT else self._merge_long(piece)
+
+    def _merge_short(self, piece: bytes) -> list[int]:
+        ranks, none = self.ranks, self.none
+        cuts = list(range(len(piece) + 1))  # where tokens start and end
+        pairs = [ranks.get(piece[i : i + 2], none) for i in cuts[:-2]]
+        while pairs and (least := min(pairs)) < none:
+            at = pairs.index(least)
+            del cuts[at + 1], pairs[at]
+            if at < len(pairs):
+                pairs[at] = ranks.get(piece[cuts[at] : cuts[at + 2]], none)
+            if at:
+                pairs[at - 1] = ranks.get(piece[cuts[at - 1] : cuts[at + 1]], none)
+        return [ranks[piece[a:b]] for a, b in zip(cuts, cuts[1:])]
+
+    def _merge_long(self, piece: bytes) -> list[int]:
+        ranks, none, n = self.ranks, self.none, len(piece)
         width = 1 << (n - 2).bit_length() if n > 2 else 1
         level = [ranks.get(piece[i : i + 2], none) for i in range(n - 1)] + [none] * (width - n + 1)
         tree = level
