@@ -1,6 +1,7 @@
 """Stored tables: keyed upserts are idempotent and keep the latest revision."""
 
-
+import glob
+import os
 
 from panelcast.session import fresh_path
 from panelcast.sources import stores as S
@@ -27,6 +28,21 @@ def test_upsert_keeps_the_latest_revision(spark):
     assert spark.read.parquet(path).first()["v"] == 5.0
 
 
+def test_upsert_writes_each_row_once(spark):
+    """Keys that include the partition: one copy of the rows is written, and repeats within the batch are settled."""
+    path, before = fresh_path(spark, "test-once"), set(_staged(spark))
+    for rows in ([(1, "a", 1.0, 1), (2, "b", 2.0, 1)], [(1, "a", 5.0, 3), (1, "a", 4.0, 2), (None, "a", 6.0, 1), (None, "a", 6.0, 1)]):
+        S.upsert(spark, path, spark.createDataFrame(rows, SCHEMA), ["part", "k"], ["part"], ["landed"])
+    got = {(r["k"], r["part"]): r["v"] for r in spark.read.parquet(path).collect()}
+    assert got == {(1, "a"): 5.0, (None, "a"): 6.0, (2, "b"): 2.0}
+    assert len(spark.read.parquet(path).inputFiles()) == 2
+    assert set(_staged(spark)) == before
+
+
+def _staged(spark):
+    return glob.glob(f"{os.path.dirname(fresh_path(spark, 'x')).removeprefix('file:')}/staging-*")
+
+
 def test_merge_and_ingest_equal_a_full_recompute(spark, data_dir):
     from panelcast.plans import collect, store
 
