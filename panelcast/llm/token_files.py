@@ -11,7 +11,6 @@ A folder holds ``blocks`` and ``codes`` (the length of each id's code), both Par
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -100,6 +99,7 @@ def count_ids(encoded: DataFrame) -> DataFrame:
     """How often each id occurs in the result of ``token_ids`` (``id``, ``n``); tasks count before anything is shuffled."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _words.cache_clear()  # this process may have encoded texts before; its words would stay in memory to the end
         total = np.zeros(0, "int64")
         for batch in batches:
             for planes in batch.column(0):
@@ -263,10 +263,6 @@ def token_file_report(spark: SparkSession, folder: str, tokenizer_file: str | No
     path = fresh_path(prepare(spark), "tokens")
     write_tokens(read_table(spark, folder, "documents"), path, tokenizer_file or tokenizer_path(TOKENIZER_FILE))
 
-    @F.arrow_udf("bigint")
-    def crc32(ids: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(row.as_buffer()) for row in ids], pa.int64())
-
     return read_tokens(spark, path).select(
-        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), crc32("ids").alias("ids_crc32")
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
     )
