@@ -5,7 +5,7 @@ of similar size, cut into slices of the n-gram hashes. Two sets that are alike e
 are slices, so they agree on a whole slice; sets that merely share a passage rarely
 do. Within a tile, counts of bits in hashed bitmaps bound the overlap of two sets
 from above, and the pairs that are left are settled by intersecting the sorted
-sets. No link between different sets is lost.
+sets, made anew from the texts. No link between different sets is lost.
 
 A tile is not compared pair by pair at once: first every text with the tile's
 first one. Only tiles that still hold several groups are compared further.
@@ -29,7 +29,9 @@ from panelcast.llm.repeated_passages import hash_windows
 from panelcast.llm.shared_hashes import PACKED, among, answer, in_chunks, pack, unpack
 
 BLOCK = 512  # texts of a tile that are compared at a time
+OUTLINE = 4  # how much smaller the bitmaps are that go to every tile of a text
 _MIX = np.uint64(0xD6E8FEB86659FD93)
+_SHORT = np.uint64((1 << 48) - 1)  # enough for tiles of slices: texts that meet by chance are compared, not linked
 
 
 def shingles(text: str, size: int) -> np.ndarray:
@@ -82,6 +84,7 @@ def tiles(found: np.ndarray, percent: int) -> np.ndarray:
         if slices - len(starts) > spare:  # two such sets might agree on empty slices alone, but share a first n-gram
             first = found[: size - -(-size * percent // 100) + 1]
             out.append(_mix(first ^ _mix(np.array([name + np.uint64(1 << 39)]))))
+    out = [tile & _SHORT for tile in out]
     out.append(np.array([whole_set(found)] if size else [], "uint64"))
     return np.unique(np.concatenate(out))
 
@@ -108,8 +111,8 @@ def alike(common, left: int, right: int, percent: int):
 def _signatures(table: pa.Table, known: pa.Table, size: int, percent: int) -> pa.Table:
     """For every text of a chunk: its set's size, the first text with an equal set, and what comparisons need.
 
-    That is the tiles it shares, their first texts, its bits and its set. Only
-    the first of equal texts that share a tile has these.
+    That is the tiles it shares, their first texts, its bits and an outline of
+    them. Only the first of equal texts that share a tile has these.
     """
     hashes, keys = unpack(known)
     order = np.argsort(hashes)
@@ -123,11 +126,12 @@ def _signatures(table: pa.Table, known: pa.Table, size: int, percent: int) -> pa
         same = int(equal[0]) if len(equal) else key
         own = own[: len(own) if same == key else 0]
         heads = np.unique(least[np.searchsorted(hashes, own)])
-        some = len(own) > 0
-        rows.append((key, len(found), same, own.view("int64").tolist(), heads.tolist(), *((bitmap(found), found.tobytes()) if some else (None, None))))
+        bits = bitmap(found) if len(own) else None
+        outline = bits and _folded(np.frombuffer(bits, "uint64"), len(bits) // 8 // OUTLINE).tobytes()
+        rows.append((key, len(found), same, own.view("int64").tolist(), heads.tolist(), bits, outline))
     columns = list(zip(*rows)) or [()] * 7
     kinds = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary(), pa.binary())
-    return pa.table({n: pa.array(c, k) for n, c, k in zip(("doc", "n", "same", "tiles", "heads", "bits", "members"), columns, kinds)})
+    return pa.table({n: pa.array(c, k) for n, c, k in zip(("doc", "n", "same", "tiles", "heads", "bits", "outline"), columns, kinds)})
 
 
 def _set_size(text: Column, size: int) -> Column:
@@ -138,7 +142,7 @@ def _set_size(text: Column, size: int) -> Column:
     return count(text)
 
 
-def _may_link(pairs: DataFrame, percent: int) -> Column:
+def _may_link(percent: int) -> Column:
     """Whether the bitmaps of ``a`` and ``b`` leave room for enough overlap."""
 
     @F.arrow_udf("boolean")
@@ -154,27 +158,37 @@ def _may_link(pairs: DataFrame, percent: int) -> Column:
     return room("a_n", "a_bits", "b_n", "b_bits")
 
 
-def _linked(percent: int) -> Column:
-    """Whether the sorted sets of ``a`` and ``b`` are alike."""
+def _linked(size: int, percent: int) -> Column:
+    """Whether the sets of ``a`` and ``b`` are alike."""
 
     @F.arrow_udf("boolean")
     def exact(a: pa.Array, b: pa.Array) -> pa.Array:
         out = []
         for x, y in zip(a, b):
-            x, y = np.frombuffer(x.as_buffer(), "uint64"), np.frombuffer(y.as_buffer(), "uint64")
+            x, y = shingles(x.as_py(), size), shingles(y.as_py(), size)
             out.append(alike(int(among(x, y).sum()), len(x), len(y), percent))
         return pa.array(out)
 
-    return exact("a_members", "b_members")
+    return exact("a_whole", "b_whole")
+
+
+def _tested(pairs: DataFrame, found: DataFrame, fields: tuple[str, ...], test: Column) -> DataFrame:
+    """The pairs (``a``, ``b``) that pass a test of these fields of both texts."""
+    for side in ("a", "b"):
+        pairs = pairs.join(found.select(F.col("doc").alias(side), *[F.col(f).alias(f"{side}_{f}") for f in fields]), side)
+    return pairs.where(test).select("a", "b")
 
 
-def _verified(pairs: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose sets are alike: first by their bits, then by their members."""
-    for fields, test in ((("n", "bits"), _may_link(pairs, percent)), (("members",), _linked(percent))):
-        for side in ("a", "b"):
-            pairs = pairs.join(found.select(F.col("doc").alias(side), *[F.col(f).alias(f"{side}_{f}") for f in fields]), side)
-        pairs = pairs.where(test).select("a", "b")
-    return pairs
+def _verified(pairs: DataFrame, found: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs (``a``, ``b``) whose sets are alike: first by their bits, then by their members.
+
+    Sets are far larger than texts' bits, and few texts need theirs. So sets aren't
+    kept: the pairs that pass the first test are written, so that Spark knows how
+    few they are, and only texts (``doc``, ``whole``) that stand in one are read again.
+    """
+    near = stored(_tested(pairs, found, ("n", "bits"), _may_link(percent)), "pairs")
+    named = near.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
+    return _tested(near, texts.join(named, "doc", "left_semi"), ("whole",), _linked(size, percent))
 
 
 def _open_pairs(found: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -197,7 +211,7 @@ def _open_pairs(found: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     cells = held.join(several, "tile").select(
         "doc", "component", "tile", block.alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other")
     )
-    cells = cells.join(found.select("doc", "n", "bits"), "doc").groupBy(
+    cells = cells.join(found.select("doc", "n", F.col("outline").alias("bits")), "doc").groupBy(
         "tile", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
     ).agg(F.collect_set(F.struct("doc", "component", "n", "bits")).alias("texts"))
 
@@ -246,13 +260,13 @@ def link_alike(docs: DataFrame, size: int = 5, percent: int = 80, key: str = "do
 
     texts = rows.groupBy("chunk")
     answers = texts.applyInArrow(ask, PACKED).groupBy("bucket").applyInArrow(answer, PACKED)
-    schema = "doc long, n long, same long, tiles array<long>, heads array<long>, bits binary, members binary"
+    schema = "doc long, n long, same long, tiles array<long>, heads array<long>, bits binary, outline binary"
     signed = stored(texts.cogroup(answers.groupBy("chunk")).applyInArrow(sign, schema), "signatures")
-    found = signed.where("bits is not null")
+    found, wholes = signed.where("bits is not null"), rows.select(F.col("key").alias("doc"), "whole")
     first = found.select(F.explode("heads").alias("a"), F.col("doc").alias("b")).where("a != b")
     copies = signed.where("doc != same").select(F.col("same").alias("a"), F.col("doc").alias("b"))
-    links = stored(_verified(first, found, percent).unionAll(copies), "links")
-    more = _verified(_open_pairs(found, connected_components(links), percent), found, percent)
+    links = stored(_verified(first, found, wholes, size, percent).unionAll(copies), "links")
+    more = _verified(_open_pairs(found, connected_components(links), percent), found, wholes, size, percent)
     groups = connected_components(links.unionAll(more))
     keyed = signed.select("doc", "n").join(groups, "doc", "left").select(
         F.col("doc").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "doc").alias("component_id")

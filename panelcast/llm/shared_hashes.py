@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 CHUNK_BYTES = 8_000_000  # of text in a chunk, about
 # Questions and answers: packed 64-bit hashes, the least key of each, and the greatest where it is another.
+# All are laid out by ``_planes``.
 PACKED = "bucket long, chunk long, hashes binary, keys binary, others binary"
 
 
@@ -26,10 +27,24 @@ def in_chunks(texts: DataFrame) -> tuple[DataFrame, int]:
     return texts.withColumn("chunk", F.pmod(F.xxhash64("key"), F.lit(chunks))), chunks
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """64-bit numbers, first the lowest byte of all, then the next.
+
+    Sorted hashes have nearly equal highest bytes and keys have mostly zeros there;
+    side by side, Spark's codecs shrink these to almost nothing.
+    """
+    return np.ascontiguousarray(values).view("uint8").reshape(-1, 8).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: str = "int64") -> np.ndarray:
+    """The numbers that ``_planes`` took apart."""
+    return np.ascontiguousarray(np.frombuffer(planes, "uint8").reshape(8, -1).T).reshape(-1).view(kind)
+
+
 def _others(pairs: np.ndarray) -> bytes:
     """Greatest keys that aren't the least, after their places."""
     places = np.flatnonzero(pairs[:, 0] != pairs[:, 1])
-    return np.concatenate([places, pairs[places, 1]]).astype("int64").tobytes()
+    return _planes(np.concatenate([places, pairs[places, 1]]).astype("int64"))
 
 
 def pack(chunk: int, hashes: np.ndarray, keys: np.ndarray, buckets: int) -> pa.Table:
@@ -48,19 +63,19 @@ def pack(chunk: int, hashes: np.ndarray, keys: np.ndarray, buckets: int) -> pa.T
     return pa.table(
         {
             "bucket": pa.array(bucket[cuts]), "chunk": pa.array(np.full(len(cuts), chunk)),
-            "hashes": pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
-            "keys": pa.array([pairs[a:b, 0].tobytes() for a, b in zip(cuts, ends)], pa.binary()),
+            "hashes": pa.array([_planes(hashes[a:b]) for a, b in zip(cuts, ends)], pa.binary()),
+            "keys": pa.array([_planes(pairs[a:b, 0]) for a, b in zip(cuts, ends)], pa.binary()),
             "others": pa.array([_others(pairs[a:b]) for a, b in zip(cuts, ends)], pa.binary()),
         }
     )
 
 
 def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    hashes = [np.frombuffer(b, "uint64") for b in table["hashes"].to_pylist()]
+    hashes = [_numbers(b, "uint64") for b in table["hashes"].to_pylist()]
     keys = []
     for least, others in zip(table["keys"].to_pylist(), table["others"].to_pylist()):
-        pairs = np.repeat(np.frombuffer(least, "int64")[:, None], 2, axis=1)
-        places, most = np.frombuffer(others, "int64").reshape(2, -1)
+        pairs = np.repeat(_numbers(least)[:, None], 2, axis=1)
+        places, most = _numbers(others).reshape(2, -1)
         pairs[places, 1] = most
         keys.append(pairs)
     return (np.concatenate(hashes), np.concatenate(keys)) if hashes else (np.empty(0, "uint64"), np.empty((0, 2), "int64"))
@@ -79,7 +94,7 @@ def answer(table: pa.Table) -> pa.Table:
         at += len(part)
         part = part[least[part] < most[part]]
         if len(part):
-            rows.append((chunk, values[part].tobytes(), least[part].tobytes(), _others(np.column_stack([least[part], most[part]]))))
+            rows.append((chunk, _planes(values[part]), _planes(least[part]), _others(np.column_stack([least[part], most[part]]))))
     chunks, own, first, others = zip(*rows) if rows else ((), (), (), ())
     return pa.table(
         {
