@@ -1,5 +1,6 @@
 """Stored tables: keyed upserts are idempotent and keep the latest revision."""
 
+import datetime as dt
 import glob
 import os
 
@@ -64,6 +65,27 @@ def test_incremental_refresh_equals_full_panel(spark, data_dir):
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
 
 
+def test_refreshed_panel_has_folders_by_month(spark, tmp_path, monkeypatch):
+    from panelcast.plans import store
+    from panelcast.sources.tables import SCHEMAS
+
+    meta = [("P", "price_spot", "area", "target", 1), ("C", "financial_cpi", "national", "regressor", 2)]
+    months, landed = [dt.datetime(2018, m, 1) for m in (1, 2, 3)], dt.datetime(2018, 6, 1)
+    rows = [(area, "P", month, 1.0, landed) for area in range(5) for month in months] + [(None, "C", month, 2.0, landed) for month in months]
+    rows.append((3, "P", months[1], 9.0, dt.datetime(2019, 6, 1)))  # a late revision
+    tables = {
+        "series_meta": [(c, name, c, "x", "M", "x", "first", scope, role, True, place) for c, name, scope, role, place in meta],
+        "observations": [dict(zip(("area_id", "series_code", "obs_ts", "value", "landed_at"), r), obs_id=i) for i, r in enumerate(rows)],
+        "market_history": [],
+    }
+    for name, content in tables.items():
+        spark.createDataFrame(content, SCHEMAS[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    monkeypatch.setattr(store, "fresh_path", lambda *_: f"{tmp_path}/panel")
+    got = {(r["area_id"], r["period"].month): r["price_spot"] for r in store.incremental_panel_refresh(spark, str(tmp_path)).collect()}
+    assert got == {(area, m): 9.0 if (area, m) == (3, 2) else 1.0 for area in range(5) for m in (1, 2, 3)}
+    assert sorted(p.name for p in (tmp_path / "panel").iterdir() if p.is_dir()) == [f"period=2018-0{m}-01" for m in (1, 2, 3)]
+
+
 def test_horizon_state_reload(spark, data_dir):
     from panelcast.plans import explore
 
