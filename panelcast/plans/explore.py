@@ -176,8 +176,11 @@ REFINED_LAGS = [
 
 def features_refined(spark: SparkSession, root: str) -> DataFrame:
     """Z-scored series, trend and six chosen lags; incomplete rows dropped."""
-    panel = full_panel(spark, root).select("area_id", "period", *WIDE_LAGS)
-    scaled = FE.normalize(panel, list(WIDE_LAGS))
+    return _refined(full_panel(spark, root))
+
+
+def _refined(panel: DataFrame) -> DataFrame:
+    scaled = FE.normalize(panel.select("area_id", "period", *WIDE_LAGS), list(WIDE_LAGS))
     lagged = FE.lag_features(
         FE.with_trend(scaled), {c: [n] for c, n in REFINED_LAGS}, order_by_lag=False
     )
@@ -211,8 +214,11 @@ WIDE_MAX_LAG = 12
 def features_wide(spark: SparkSession, root: str) -> DataFrame:
     """Z-scored series with net imports, trend and their lags up to 12; raw
     predictors and incomplete rows dropped (131 columns)."""
-    panel = full_panel(spark, root).select("area_id", "period", *WIDE_LAGS)
-    scaled = FE.normalize(panel, list(WIDE_LAGS))
+    return _wide(full_panel(spark, root))
+
+
+def _wide(panel: DataFrame) -> DataFrame:
+    scaled = FE.normalize(panel.select("area_id", "period", *WIDE_LAGS), list(WIDE_LAGS))
     plan = {c: range(start, WIDE_MAX_LAG + 1) for c, start in WIDE_LAGS.items()}
     derived = FE.derive_net_imports(FE.with_trend(scaled))
     lagged = FE.lag_features(derived, plan, order_by_lag=False)
@@ -227,12 +233,15 @@ REFINED_NUMERIC = ["price_spot", FE.TREND, *[FE.lag_name(c, n) for c, n in REFIN
 
 def explore_features(spark: SparkSession, root: str) -> DataFrame:
     """Build and store the wide and refined feature tables, store and return
-    the refined features' correlation matrix per area."""
+    the refined features' correlation matrix per area.
+
+    An area's rows lie side by side in a file, which holds many areas: a folder
+    for each would make the number of files grow with the areas.
+    """
     base = fresh_path(spark, "explore")
-    features_wide(spark, root).write.mode("overwrite").partitionBy("area_id").parquet(os.path.join(base, "features_wide"))
-    features_refined(spark, root).write.mode("overwrite").partitionBy("area_id").parquet(
-        os.path.join(base, "features_refined")
-    )
+    panel = full_panel(spark, root)
+    _wide(panel).write.mode("overwrite").parquet(os.path.join(base, "features_wide"))
+    _refined(panel).write.mode("overwrite").parquet(os.path.join(base, "features_refined"))
     refined = spark.read.parquet(os.path.join(base, "features_refined"))
     corr = D.correlation_matrix(refined, REFINED_NUMERIC)
     corr.write.mode("overwrite").parquet(os.path.join(base, "correlations"))
